@@ -26,7 +26,10 @@ def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def global_row_numbers(
-    df: DataFrame, orders: dict[str, list[Column]], num_partitions: int | None = None
+    df: DataFrame,
+    orders: dict[str, list[Column]],
+    num_partitions: int | None = None,
+    keep_partition: bool = False,
 ) -> tuple[DataFrame, int]:
     """Add one 1..n row-number column per entry of `orders`.
 
@@ -34,6 +37,8 @@ def global_row_numbers(
     deterministic. Returns the frame and n. Ranges are chained: each order
     repartitions the frame once; a single checkpoint in the shared folder then
     fixes all positions, so a lost executor cannot renumber rows.
+    With `keep_partition`, each order also keeps `_part_<name>`, the index of
+    the range that holds the row.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -60,7 +65,10 @@ def global_row_numbers(
             running += counts.get(p, 0)
         n = running
         offset_of = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), (part + 1).cast("int"))
-        cur = cur.withColumn(name, offset_of + local + 1).drop(f"_pos_{name}")
+        cur = cur.withColumn(name, offset_of + local + 1)
+        if keep_partition:
+            cur = cur.withColumn(f"_part_{name}", part)
+        cur = cur.drop(f"_pos_{name}")
     return cur, int(n or 0)
 
 
@@ -72,3 +80,23 @@ def quintile(rank: Column, n: int) -> Column:
     if n <= 1:
         return F.lit(1)
     return F.greatest(F.lit(1), F.floor(((rank - 1) * 5 + F.lit(n - 2)) / F.lit(n - 1))).cast("int")
+
+
+def row_number_within(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """1.. numbering of rows inside each `key` group, safe for very large groups.
+
+    Rows get global positions sorted by (key, order); a group's number is its
+    position minus the group's first position. A hot key spans several
+    ranges, so every join below is on (key, range index) and spreads it
+    over as many tasks as it has ranges; the per-(key, range) statistics are
+    one row per key and range.
+    """
+    numbered, _ = global_row_numbers(df, {"_g": [F.col(key).asc(), *order]}, keep_partition=True)
+    stats = numbered.groupBy(key, "_part__g").agg(F.min("_g").alias("_g0"))
+    first = stats.groupBy(key).agg(F.min("_g0").alias("_first"))
+    starts = stats.join(first, key).select(key, "_part__g", "_first")
+    return (
+        numbered.join(starts, [key, "_part__g"])
+        .withColumn(name, F.col("_g") - F.col("_first") + 1)
+        .drop("_g", "_part__g", "_first")
+    )

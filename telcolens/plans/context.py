@@ -35,6 +35,11 @@ class JobContext:
             self._dims[name] = bounded_broadcast(self.sources.table(name))
         return self._dims[name]
 
+    def refresh(self, name: str, result: DataFrame) -> DataFrame:
+        """Replace snapshot `name` with `result` (kept when empty) and return the snapshot."""
+        self.store.publish(name, result)
+        return self.store.read_or_empty(name, result.schema)
+
     def at(self, as_of: str) -> "JobContext":
         """The same sources and store at another reference time."""
         return JobContext(self.spark, self.sources, self.store, as_of, self._dims)

@@ -67,8 +67,7 @@ def ltv(ctx: JobContext) -> DataFrame:
 
 def refresh_ltv(ctx: JobContext) -> DataFrame:
     """Replace the LTV snapshot (kept as is when the result is empty) and return it."""
-    ctx.store.publish(LTV_SNAPSHOT, ltv(ctx))
-    return read_ltv_snapshot(ctx)
+    return ctx.refresh(LTV_SNAPSHOT, ltv(ctx)).select(*LTV_COLUMNS)
 
 
 def read_ltv_snapshot(ctx: JobContext) -> DataFrame:
@@ -109,9 +108,9 @@ def snapshot_overwrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the LTV snapshot over the source tables.
 LTV_SNAPSHOT_SQL = """
 WITH inv AS (
-  SELECT invoice_id, arg_max(member_id, loaded_at) AS member_id,
-         arg_max(billed_amount, loaded_at) AS billed_amount,
-         arg_max(created_at, loaded_at) AS created_at
+  SELECT invoice_id, arg_max_null(member_id, loaded_at) AS member_id,
+         arg_max_null(billed_amount, loaded_at) AS billed_amount,
+         arg_max_null(created_at, loaded_at) AS created_at
   FROM invoices GROUP BY invoice_id
 )
 SELECT member_id,

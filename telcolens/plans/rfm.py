@@ -135,9 +135,9 @@ def rfm_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the RFM jobs, built on one another.
 RFM_SUMMARY_SQL = """
 WITH inv AS (
-  SELECT invoice_id, arg_max(member_id, loaded_at) AS member_id,
-         arg_max(billed_amount, loaded_at) AS billed_amount,
-         arg_max(created_at, loaded_at) AS created_at
+  SELECT invoice_id, arg_max_null(member_id, loaded_at) AS member_id,
+         arg_max_null(billed_amount, loaded_at) AS billed_amount,
+         arg_max_null(created_at, loaded_at) AS created_at
   FROM invoices GROUP BY invoice_id
 )
 SELECT member_id, max(created_at) AS recency, CAST(count(*) AS INTEGER) AS frequency,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -33,6 +34,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return v.item()
@@ -55,8 +58,6 @@ def _close(a, b, rel: float) -> bool:
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19] if len(str(a)) <= 10 or len(str(b)) <= 10 else a == b
     return a == b
 
 

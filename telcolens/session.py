@@ -6,6 +6,8 @@ Jobs write snapshots and cut lineage in the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.telcolens.warehouse"
@@ -33,20 +35,35 @@ def build_session(master: str | None = None, app_name: str = "telcolens", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs refuse to run without one."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    Read from `spark.checkpoint.dir`. On a cluster, jobs refuse to run without
+    it. A local-mode session (one machine, so a local folder is shared by
+    every executor thread) without one gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # The context's own folder is a per-application subfolder of the configured one.
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="telcolens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root of the snapshot tables: `spark.telcolens.warehouse`, else under the checkpoint folder."""
+    """Root of the snapshot tables.
+
+    `spark.telcolens.warehouse` names a lasting warehouse. Without it, the
+    snapshots of one application live in its own folder under the checkpoint
+    folder, so scratch runs never read each other's results.
+    """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    return shared_dir(spark) + "/telcolens-warehouse"
+    return f"{shared_dir(spark)}/telcolens-warehouse/{spark.sparkContext.applicationId}"

@@ -9,6 +9,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -28,6 +29,8 @@ def run_sql(source_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):

@@ -150,6 +150,91 @@ def similar_members(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
     )
 
 
+LSH_TABLES = 6
+LSH_BITS = 4
+LSH_SEED = 42
+# Pools smaller than this are searched exactly: hashing them into 2**LSH_BITS
+# buckets would leave too few candidates per bucket for good recall.
+LSH_MIN_POOL = (1 << LSH_BITS) * 64
+APPROX_SCHEMA = "member_id long, neighbour_id long, similarity double"
+
+
+def _hyperplanes(dims: int, tables: int = LSH_TABLES, bits: int = LSH_BITS, seed: int = LSH_SEED) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((tables, bits, dims))
+
+
+def _signature(features, planes: np.ndarray, table: int):
+    """Bucket of a vector in one hash table: the sign pattern of its projections."""
+    sig = F.lit(0)
+    for b in range(planes.shape[1]):
+        w = planes[table, b]
+        dot = F.aggregate(
+            F.zip_with(features, F.array(*[F.lit(float(x)) for x in w]), lambda x, y: x * y),
+            F.lit(0.0), lambda acc, v: acc + v,
+        )
+        sig = sig + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
+    return sig
+
+
+def _nearest_in_bucket(key, targets: pd.DataFrame, pool: pd.DataFrame) -> pd.DataFrame:
+    out = _nearest(key, targets, pool)
+    return out[["member_id", "neighbour_id", "similarity"]]
+
+
+def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE, min_pool: int = LSH_MIN_POOL) -> DataFrame:
+    """Approximate ten nearest pool neighbours per target by cosine.
+
+    Random-hyperplane hashing: in each of LSH_TABLES tables a vector falls in
+    one of 2**LSH_BITS buckets by the signs of its projections; a target is
+    compared exactly only with pool members sharing a bucket in some table,
+    in groups of (region, table, bucket, target bucket). Each table keeps its
+    best ten per target; the union is cut to the best ten per member. Every
+    similarity returned is exact; only the candidate set is approximate.
+    Regions whose pool is below `min_pool` use one table with one bucket,
+    which is the exact search.
+    """
+    cands = candidates(ctx)
+    pool = region_pool(cands, size)
+    scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
+    scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
+    planes = _hyperplanes(len(SIMILARITY_FEATURES))
+    per_region = {r["region"]: r["n"] for r in cands.groupBy("region").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Targets per group shrink by the bucket count, so fewer target buckets are needed.
+    per_task = TARGETS_PER_TASK * (1 << LSH_BITS)
+    buckets = {reg: max(1, math.ceil(n / per_task)) for reg, n in per_region.items()}
+    bucket_count = F.coalesce(
+        F.element_at(F.create_map(*[x for reg, b in buckets.items() for x in (F.lit(reg), F.lit(b))]), F.col("region"))
+        if buckets else F.lit(1),
+        F.lit(1),
+    )
+    pool_sizes = {r["region"]: r["n"] for r in pool.groupBy("region").agg(F.count(F.lit(1)).alias("n")).collect()}
+    hashed = [reg for reg, n in pool_sizes.items() if n >= min_pool]
+    all_tables = F.array(*[F.named_struct(F.lit("t"), F.lit(t), F.lit("sig"), _signature(F.col("features"), planes, t))
+                           for t in range(LSH_TABLES)])
+    one_bucket = F.array(F.named_struct(F.lit("t"), F.lit(0), F.lit("sig"), F.lit(0)))
+    tables = F.when(F.col("region").isin(*hashed), all_tables).otherwise(one_bucket) if hashed else one_bucket
+    targets = scaled_targets.select(
+        "region", F.explode(tables).alias("h"), F.pmod(F.xxhash64("member_id"), bucket_count).cast("int").alias("bucket"),
+        "member_id", "features",
+    ).select("region", "h.t", "h.sig", "bucket", "member_id", "features")
+    pool_copies = scaled_pool.select(
+        F.col("region").alias("r"), F.explode(tables).alias("h"),
+        F.explode(F.sequence(F.lit(0), bucket_count - 1)).alias("b"),
+        F.col("member_id").alias("m"), F.col("features").alias("f"),
+    ).select(F.col("r"), "h.t", "h.sig", F.col("b"), F.col("m"), F.col("f")).toDF(
+        "region", "t", "sig", "bucket", "member_id", "features"
+    )
+    per_table = (
+        targets.groupBy("region", "t", "sig", "bucket")
+        .cogroup(pool_copies.groupBy("region", "t", "sig", "bucket"))
+        .applyInPandas(_nearest_in_bucket, APPROX_SCHEMA)
+    )
+    # At most LSH_TABLES * NEIGHBOURS rows per member reach this window.
+    unique = per_table.dropDuplicates(["member_id", "neighbour_id"])
+    w = Window.partitionBy("member_id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
+    return unique.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEIGHBOURS).drop("_r")
+
+
 def neighbour_votes(ctx: JobContext, neighbours: DataFrame | None = None) -> DataFrame:
     """Votes per (member, plan) among its neighbours, excluding the member's own current plan."""
     neighbours = neighbours if neighbours is not None else similar_members(ctx)
@@ -213,6 +298,10 @@ def similar_members_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return similar_members(JobContext.open(spark, source_dir))
 
 
+def similar_members_lsh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similar_members_lsh(JobContext.open(spark, source_dir))
+
+
 def neighbour_votes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbour_votes(JobContext.open(spark, source_dir))
 

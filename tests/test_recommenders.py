@@ -123,3 +123,61 @@ def test_similar_members_brute_force(spark, sf001):
         expect = [o for _, o in cand[:10]]
         rows = sorted(by_member.get(mid, []), key=lambda r: r.rank)
         assert [r.neighbour_id for r in rows] == expect
+
+
+def test_similar_members_lsh_recall(spark, sf001):
+    ctx = JobContext.open(spark, sf001)
+    exact = {(r.member_id, r.neighbour_id): r.similarity for r in similar.similar_members(ctx).collect()}
+    approx = similar.similar_members_lsh(ctx).collect()
+    per_member = {}
+    for r in approx:
+        per_member.setdefault(r.member_id, []).append(r)
+        assert r.member_id != r.neighbour_id
+    assert all(len(v) <= 10 for v in per_member.values())
+    hits = sum((r.member_id, r.neighbour_id) in exact for r in approx)
+    assert hits >= 0.9 * len(exact)
+    # Forcing hashing on every region: still at most ten, never itself, exact similarities.
+    hashed = similar.similar_members_lsh(ctx, min_pool=0).collect()
+    counts = {}
+    for r in hashed:
+        counts[r.member_id] = counts.get(r.member_id, 0) + 1
+        assert r.member_id != r.neighbour_id
+        if (r.member_id, r.neighbour_id) in exact:
+            assert r.similarity == pytest.approx(exact[(r.member_id, r.neighbour_id)], abs=1e-12)
+    assert max(counts.values()) <= 10
+
+
+def test_votes_and_similar_top3(spark, sf001):
+    ctx = JobContext.open(spark, sf001)
+    neighbours = similar.similar_members(ctx).collect()
+    plans = {r.member_id: r.product_id for r in similar.current_plan(ctx).collect()}
+    expect = {}
+    for r in neighbours:
+        p = plans.get(r.neighbour_id)
+        if p is None or p == plans.get(r.member_id):
+            continue
+        expect[(r.member_id, p)] = expect.get((r.member_id, p), 0) + 1
+    votes = similar.neighbour_votes(ctx).collect()
+    assert {(r.member_id, r.product_id): r.votes for r in votes} == expect
+    top = similar.similar_reco_top3(ctx).collect()
+    names = {r.product_id: r.product_name for r in ctx.table("products").collect()}
+    info = {r.member_id: r for r in similar.candidates(ctx).collect()}
+    cfg = similar.DEFAULT_RULES
+    best = {}
+    for (m, p), v in expect.items():
+        name = names[p]
+        score = v * 10
+        for word, lo, hi in cfg.age_bands:
+            if word in name and lo <= info[m].age <= hi:
+                score += 20
+                break
+        if info[m].household_type >= 3 and any(k in name for k in cfg.family_keywords):
+            score += 15
+        best.setdefault(m, []).append((-score, p))
+    got = {}
+    for r in top:
+        got.setdefault(r.member_id, []).append((r.rank, r.product_id, r.score))
+    for m, cands in best.items():
+        cands.sort()
+        want = [(i + 1, p, -s) for i, (s, p) in enumerate(cands[:3])]
+        assert sorted(got[m]) == want

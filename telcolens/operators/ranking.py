@@ -51,18 +51,24 @@ def global_row_numbers(
             .withColumn(f"_pos_{name}", F.monotonically_increasing_id())
         )
     cur = cur.checkpoint(eager=True)
+    # Rows per range for every order, in one small aggregate (one row per order and range).
+    names = list(orders)
+    parts = F.explode(F.array(*[
+        F.named_struct(F.lit("o"), F.lit(i), F.lit("p"), F.shiftright(F.col(f"_pos_{name}"), _LOCAL_BITS))
+        for i, name in enumerate(names)
+    ])).alias("_op")
+    counts: dict[int, dict[int, int]] = {i: {} for i in range(len(names))}
+    for r in cur.select(parts).groupBy("_op.o", "_op.p").count().collect():
+        counts[int(r["o"])][int(r["p"])] = int(r["count"])
     n = None
-    for name in orders:
+    for i, name in enumerate(names):
         pos = F.col(f"_pos_{name}")
         part = F.shiftright(pos, _LOCAL_BITS)
         local = pos.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-        counts = dict(
-            (int(r[0]), int(r[1])) for r in cur.groupBy(part).count().collect()
-        )
         offsets, running = [], 0
-        for p in range(max(counts, default=-1) + 1):
+        for p in range(max(counts[i], default=-1) + 1):
             offsets.append(running)
-            running += counts.get(p, 0)
+            running += counts[i].get(p, 0)
         n = running
         offset_of = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), (part + 1).cast("int"))
         cur = cur.withColumn(name, offset_of + local + 1)

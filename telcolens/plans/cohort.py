@@ -152,7 +152,8 @@ def cohort_counts_approx(ctx: JobContext, exact_below: int = EXACT_BELOW) -> Dat
         (month_index(F.col("created_at")) - month_index(F.col("joined_at"))).cast("int").alias("cohort_index"),
     )
     group = ["join_month", "cohort_index"]
-    approx = pairs.groupBy(*group).agg(F.approx_count_distinct("member_id", 0.01).alias("estimate"))
+    # One row per group (bounded by the calendar); checkpointed so both uses below share one pass.
+    approx = pairs.groupBy(*group).agg(F.approx_count_distinct("member_id", 0.01).alias("estimate")).checkpoint(eager=True)
     small = approx.where(F.col("estimate") < 2 * exact_below).select(*group)
     exact = (
         pairs.join(F.broadcast(small), group, "left_semi")

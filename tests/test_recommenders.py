@@ -17,6 +17,11 @@ def test_profiles_scaling_and_p80(spark, sf001):
     assert_same(profiles.ltv_p80_job(spark, sf001), sf001, profiles.LTV_P80_SQL)
 
 
+def test_centroids_and_similarity(spark, sf001):
+    assert_same(rules.product_centroids_job(spark, sf001), sf001, rules.PRODUCT_CENTROIDS_SQL, key=["product_id"], rel=1e-9)
+    assert_same(rules.reco_similarity_job(spark, sf001), sf001, rules.RECO_SIMILARITY_SQL, key=["member_id", "product_id"], rel=1e-9)
+
+
 def test_p80_approx_rank_error(spark, sf001):
     est = profiles.ltv_p80_approx_job(spark, sf001).first()[0]
     ltv = np.sort(run_sql(sf001, profiles.RECO_PROFILES_SQL)["ltv"].astype(float).to_numpy())

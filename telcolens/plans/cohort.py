@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telcolens.functions.dates import month_index, year_month
 from telcolens.functions.numeric import finite_or_null
+from telcolens.operators.sizing import bounded_broadcast
 from telcolens.plans.context import JobContext
 from telcolens.plans.ltv import current_invoices, member_invoice_stats
 from telcolens.sources.catalog import latest_per_member
@@ -156,7 +157,7 @@ def cohort_counts_approx(ctx: JobContext, exact_below: int = EXACT_BELOW) -> Dat
     approx = pairs.groupBy(*group).agg(F.approx_count_distinct("member_id", 0.01).alias("estimate")).checkpoint(eager=True)
     small = approx.where(F.col("estimate") < 2 * exact_below).select(*group)
     exact = (
-        pairs.join(F.broadcast(small), group, "left_semi")
+        pairs.join(bounded_broadcast(small), group, "left_semi")
         .select(*group, "member_id")
         .distinct()
         .groupBy(*group)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telcolens.operators.sizing import bounded_broadcast
 from telcolens.sources.catalog import Sources
 from telcolens.sources.snapshots import SnapshotStore
+from telcolens.session import ensure_job_settings
 
 # Reference time of a refresh when none is given: the day after the data ends.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -24,6 +25,7 @@ class JobContext:
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> "JobContext":
+        ensure_job_settings(spark)
         return cls(spark, Sources(spark, source_dir), SnapshotStore.for_sources(spark, source_dir), as_of)
 
     def table(self, name: str) -> DataFrame:

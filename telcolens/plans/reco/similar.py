@@ -34,6 +34,8 @@ VOTE_POINTS = 10
 AGE_BONUS = 20
 FAMILY_BONUS = 15
 SIMILAR_SNAPSHOT = "similar_recommend_snapshot"
+# Regions are a short list; per-region settings travel in the plan as literals.
+MAX_REGIONS = 100_000
 
 SIMILARITY_FEATURES = [
     "household_type", "total_usage_amount", "usage_active_days_30d", "avg_monthly_bill",
@@ -120,6 +122,13 @@ def _nearest(key, targets: pd.DataFrame, pool: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _region_counts(df: DataFrame) -> dict:
+    rows = df.groupBy("region").agg(F.count(F.lit(1)).alias("n")).limit(MAX_REGIONS + 1).collect()
+    if len(rows) > MAX_REGIONS:
+        raise ValueError(f"more than {MAX_REGIONS} regions; regional search expects a short region list")
+    return {r["region"]: r["n"] for r in rows}
+
+
 def similar_members(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
     cands = candidates(ctx)
     pool = region_pool(cands, size)
@@ -127,7 +136,7 @@ def similar_members(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
     scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     # Buckets per region so that no group holds more than TARGETS_PER_TASK targets.
-    per_region = {r["region"]: r["n"] for r in cands.groupBy("region").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_region = _region_counts(cands)
     buckets = {reg: max(1, math.ceil(n / TARGETS_PER_TASK)) for reg, n in per_region.items()}
     bucket_count = F.coalesce(
         F.element_at(F.create_map(*[x for reg, b in buckets.items() for x in (F.lit(reg), F.lit(b))]), F.col("region"))
@@ -198,7 +207,7 @@ def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE, min_pool: int =
     scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     planes = _hyperplanes(len(SIMILARITY_FEATURES))
-    per_region = {r["region"]: r["n"] for r in cands.groupBy("region").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_region = _region_counts(cands)
     # Targets per group shrink by the bucket count, so fewer target buckets are needed.
     per_task = TARGETS_PER_TASK * (1 << LSH_BITS)
     buckets = {reg: max(1, math.ceil(n / per_task)) for reg, n in per_region.items()}
@@ -207,7 +216,7 @@ def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE, min_pool: int =
         if buckets else F.lit(1),
         F.lit(1),
     )
-    pool_sizes = {r["region"]: r["n"] for r in pool.groupBy("region").agg(F.count(F.lit(1)).alias("n")).collect()}
+    pool_sizes = _region_counts(pool)
     hashed = [reg for reg, n in pool_sizes.items() if n >= min_pool]
     all_tables = F.array(*[F.named_struct(F.lit("t"), F.lit(t), F.lit("sig"), _signature(F.col("features"), planes, t))
                            for t in range(LSH_TABLES)])

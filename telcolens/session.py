@@ -11,6 +11,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.telcolens.warehouse"
+WINDOW_GROUP_LIMIT = 10_000
+
+
+def ensure_job_settings(spark: SparkSession) -> None:
+    """Raise optimizer thresholds the jobs rely on, in sessions not built by `build_session`.
+
+    Only a limit on when Spark may push a per-task top-k below a shuffle; it
+    changes plans, never results.
+    """
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    current = spark.conf.get(key, "1000")
+    if int(current) < WINDOW_GROUP_LIMIT:
+        spark.conf.set(key, str(WINDOW_GROUP_LIMIT))
 
 
 def session_defaults() -> dict[str, str]:
@@ -22,6 +35,8 @@ def session_defaults() -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Rank filters up to this k (the regional pool keeps 10,000) are cut per task before the shuffle.
+        "spark.sql.optimizer.windowGroupLimitThreshold": str(WINDOW_GROUP_LIMIT),
     }
 
 

@@ -23,6 +23,7 @@ from telcolens.plans.context import JobContext
 from telcolens.plans.reco.profiles import standardise
 from telcolens.plans.reco.rules import DEFAULT_RULES, RuleConfig
 from telcolens.plans.subscriptions import current_plan
+from telcolens.session import shared_dir
 from telcolens.sources.catalog import latest_per_member
 
 POOL_SIZE = 10_000
@@ -129,9 +130,17 @@ def _region_counts(df: DataFrame) -> dict:
     return {r["region"]: r["n"] for r in rows}
 
 
+def checkpointed_candidates(ctx: JobContext) -> DataFrame:
+    """Candidates materialised once in the shared folder: region counts, pool, statistics,
+    targets and pool copies all read them."""
+    shared_dir(ctx.spark)
+    return candidates(ctx).checkpoint(eager=True)
+
+
 def similar_members(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
-    cands = candidates(ctx)
-    pool = region_pool(cands, size)
+    cands = checkpointed_candidates(ctx)
+    # The pool is at most `size` rows per region; materialised once for its several readers.
+    pool = region_pool(cands, size).checkpoint(eager=True)
     # Standardise with each region's pool statistics (one row per region, size-checked broadcast).
     scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
@@ -202,8 +211,8 @@ def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE, min_pool: int =
     Regions whose pool is below `min_pool` use one table with one bucket,
     which is the exact search.
     """
-    cands = candidates(ctx)
-    pool = region_pool(cands, size)
+    cands = checkpointed_candidates(ctx)
+    pool = region_pool(cands, size).checkpoint(eager=True)
     scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     planes = _hyperplanes(len(SIMILARITY_FEATURES))

@@ -154,7 +154,8 @@ def test_similar_members_lsh_recall(spark, sf001):
 
 def test_votes_and_similar_top3(spark, sf001):
     ctx = JobContext.open(spark, sf001)
-    neighbours = similar.similar_members(ctx).collect()
+    neighbour_frame = similar.similar_members(ctx).checkpoint(eager=True)
+    neighbours = neighbour_frame.collect()
     plans = {r.member_id: r.product_id for r in similar.current_plan(ctx).collect()}
     expect = {}
     for r in neighbours:
@@ -162,9 +163,10 @@ def test_votes_and_similar_top3(spark, sf001):
         if p is None or p == plans.get(r.member_id):
             continue
         expect[(r.member_id, p)] = expect.get((r.member_id, p), 0) + 1
-    votes = similar.neighbour_votes(ctx).collect()
+    vote_frame = similar.neighbour_votes(ctx, neighbour_frame)
+    votes = vote_frame.collect()
     assert {(r.member_id, r.product_id): r.votes for r in votes} == expect
-    top = similar.similar_reco_top3(ctx).collect()
+    top = similar.similar_reco_top3(ctx, vote_frame).collect()
     names = {r.product_id: r.product_name for r in ctx.table("products").collect()}
     info = {r.member_id: r for r in similar.candidates(ctx).collect()}
     cfg = similar.DEFAULT_RULES

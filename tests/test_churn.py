@@ -116,3 +116,11 @@ def test_grades_and_summary(spark):
     ]
     empty = risk_summary(grade(spark.createDataFrame([], "member_id long, score double"))).collect()
     assert [r["count"] for r in empty] == [0, 0, 0] and all(r.percentage == 0.0 for r in empty)
+
+
+def test_split_of_empty_and_single_class(spark):
+    empty = spark.createDataFrame([], "member_id long, y int")
+    assert split.stratified_split(empty).count() == 0
+    one = spark.createDataFrame([(i, 0) for i in range(1, 11)], "member_id long, y int")
+    rows = split.stratified_split(one).collect()
+    assert sum(r.split == "test" for r in rows) == 2 and len(rows) == 10

@@ -12,7 +12,7 @@ from telcolens.operators.metrics import binned_auc, exact_auc, threshold_metrics
 from telcolens.operators.quantiles import exact_quantiles
 from telcolens.plans.churn import features, labels, preprocess, split
 from telcolens.plans.churn.score import grade, risk_summary
-from tests.oracle import assert_same, run_sql
+from tests.sql_compare import assert_same, run_sql
 
 
 def test_churn_base_and_features(spark, sf001):

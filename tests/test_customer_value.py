@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telcolens.plans import customer, ltv, rfm
 from telcolens.plans.context import JobContext
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 
 def test_ltv_snapshot_matches_sql(spark, sf001):

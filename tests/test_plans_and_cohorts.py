@@ -6,7 +6,7 @@ import pytest
 
 from telcolens.plans import advice, cohort, subscriptions
 from telcolens.plans.context import JobContext
-from tests.oracle import assert_same, run_sql
+from tests.sql_compare import assert_same, run_sql
 
 
 def test_plan_timeline(spark, sf001):

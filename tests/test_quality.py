@@ -9,7 +9,7 @@ import pytest
 from telcolens.plans import quality
 from telcolens.plans.context import JobContext
 from telcolens.sources.catalog import SchemaMismatch, Sources
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

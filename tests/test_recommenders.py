@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telcolens.plans.context import JobContext
 from telcolens.plans.reco import profiles, rules, similar
-from tests.oracle import assert_same, run_sql
+from tests.sql_compare import assert_same, run_sql
 
 
 def test_profiles_scaling_and_p80(spark, sf001):

@@ -88,15 +88,28 @@ def quintile(rank: Column, n: int) -> Column:
     return F.greatest(F.lit(1), F.floor(((rank - 1) * 5 + F.lit(n - 2)) / F.lit(n - 1))).cast("int")
 
 
-def row_number_within(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+def row_number_within(
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    name: str,
+    row_id: str | None = None,
+    order_columns: list[str] | None = None,
+) -> DataFrame:
     """1.. numbering of rows inside each `key` group, safe for very large groups.
 
     Rows get global positions sorted by (key, order); a group's number is its
     position minus the group's first position. A hot key spans several
     ranges, so every join below is on (key, range index) and spreads it
     over as many tasks as it has ranges; the per-(key, range) statistics are
-    one row per key and range.
+    one row per key and range. With a unique `row_id` and the `order_columns`
+    the order reads, only those narrow columns are sorted and checkpointed,
+    and the numbers are joined back to the wide rows on the id.
     """
+    if row_id is not None:
+        keep = [key, row_id, *[c for c in (order_columns or []) if c not in (key, row_id)]]
+        numbers = row_number_within(df.select(*keep), key, order, name).select(row_id, name)
+        return df.join(numbers, row_id)
     numbered, _ = global_row_numbers(df, {"_g": [F.col(key).asc(), *order]}, keep_partition=True)
     stats = numbered.groupBy(key, "_part__g").agg(F.min("_g").alias("_g0"))
     first = stats.groupBy(key).agg(F.min("_g0").alias("_first"))

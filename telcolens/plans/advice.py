@@ -21,8 +21,10 @@ def advice_timeline(ctx: JobContext) -> DataFrame:
     categories = ctx.dimension("consult_categories").select("category_id", F.col("category_name").alias("category"))
     promotions = ctx.dimension("promotions")
     named = advice.join(categories, "category_id", "left").join(promotions, "promotion_id", "left")
+    # Only (member, time, id) are sorted and checkpointed; the long notes join back on advice_id.
     numbered = row_number_within(
-        named, "member_id", [F.col("created_at").desc(), F.col("advice_id").desc()], "seq"
+        named, "member_id", [F.col("created_at").desc(), F.col("advice_id").desc()], "seq",
+        row_id="advice_id", order_columns=["created_at"],
     )
     return numbered.select(
         F.col("advice_id").alias("id"),

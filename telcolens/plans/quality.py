@@ -19,7 +19,7 @@ def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _checks(table: str, frame: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
+def _count_checks(table: str, frame: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
     """One row per check: (table_name, check, rows) from sums over `frame`."""
     sums = frame.agg(*[F.coalesce(F.sum(expr), F.lit(0)).cast("bigint").alias(name) for name, expr in checks.items()])
     stacked = F.explode(F.array(*[
@@ -34,13 +34,13 @@ def invoice_checks(ctx: JobContext) -> DataFrame:
     tagged = rows.join(members, "member_id", "left")
     per_invoice = rows.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_versions"))
     copies = F.col("_copies")
-    main = _checks("invoices", tagged, {
+    main = _count_checks("invoices", tagged, {
         "exact_repeat": copies - 1,
         "null_amount": F.when(F.col("billed_amount").isNull(), copies),
         "unknown_member": F.when(F.col("_known").isNull(), copies),
         "before_join": F.when(F.col("created_at") < F.col("_joined_at"), copies),
     })
-    corrections = _checks("invoices", per_invoice, {"correction": F.col("_versions") - 1})
+    corrections = _count_checks("invoices", per_invoice, {"correction": F.col("_versions") - 1})
     return main.unionByName(corrections)
 
 
@@ -49,7 +49,7 @@ def subscription_checks(ctx: JobContext) -> DataFrame:
     products = ctx.dimension("products").select("product_id", F.lit(True).alias("_known"))
     tagged = rows.join(products, "product_id", "left")
     copies = F.col("_copies")
-    return _checks("subscription_periods", tagged, {
+    return _count_checks("subscription_periods", tagged, {
         "exact_repeat": copies - 1,
         "unknown_product": F.when(F.col("_known").isNull(), copies),
         "end_before_start": F.when(F.col("end_at") < F.col("started_at"), copies),
@@ -63,7 +63,7 @@ def advice_checks(ctx: JobContext) -> DataFrame:
     promotions = ctx.dimension("promotions").select("promotion_id", F.lit(True).alias("_promo"))
     tagged = rows.join(categories, "category_id", "left").join(promotions, "promotion_id", "left")
     copies = F.col("_copies")
-    return _checks("advice", tagged, {
+    return _count_checks("advice", tagged, {
         "exact_repeat": copies - 1,
         "unknown_category": F.when(F.col("category_id").isNotNull() & F.col("_cat").isNull(), copies),
         "unknown_promotion": F.when(F.col("promotion_id").isNotNull() & F.col("_promo").isNull(), copies),
@@ -72,7 +72,7 @@ def advice_checks(ctx: JobContext) -> DataFrame:
 
 def plan_limit_checks(ctx: JobContext) -> DataFrame:
     names = ctx.dimension("plan_limits").groupBy("product_name").agg(F.count(F.lit(1)).alias("_n"))
-    return _checks("plan_limits", names, {"repeated_name": F.when(F.col("_n") > 1, F.col("_n"))})
+    return _count_checks("plan_limits", names, {"repeated_name": F.when(F.col("_n") > 1, F.col("_n"))})
 
 
 def source_quality_report(ctx: JobContext) -> DataFrame:

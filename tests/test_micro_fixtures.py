@@ -82,3 +82,59 @@ def test_customer_type_rules(spark):
     df = spark.createDataFrame([("ACTIVE", 1, 2, 5), ("TERMINATED", 1, 2, 5), (None, 4, 4, 4)], "s string, r int, f int, m int")
     got = [r[0] for r in df.select(rfm.customer_type(F.col("s"), F.col("r"), F.col("f"), F.col("m"))).collect()]
     assert got == ["RISK", "LOST", "VIP"]
+
+
+def test_cohort_base_index_may_be_negative(spark, tmp_path):
+    # Cohort 2024-01: one buyer billed a month before joining (index -1), five at index 0.
+    # Cohort 2024-02: seven buyers at index 0 and none at -1, so its ratios are null.
+    members, invoices = [], []
+    inv = 1
+    for i in range(1, 6):
+        members.append(member(i, created=T(2024, 1, 10)))
+        invoices.append((inv, i, Decimal("1.00"), T(2024, 1, 15), T(2024, 1, 16)))
+        inv += 1
+    invoices.append((inv, 1, Decimal("1.00"), T(2023, 12, 20), T(2023, 12, 21)))
+    inv += 1
+    for i in range(6, 13):
+        members.append(member(i, created=T(2024, 2, 3)))
+        invoices.append((inv, i, Decimal("1.00"), T(2024, 2, 10), T(2024, 2, 11)))
+        inv += 1
+    folder = write_tables(spark, str(tmp_path), {"members": members, "invoices": invoices})
+    from telcolens.plans import cohort
+
+    rows = {(r.join_month, r.cohort_index): (r.buyers, r.retention)
+            for r in cohort.cohort_retention(JobContext.open(spark, folder), "all").collect()}
+    assert rows == {("2024-01", -1): (1, 1.0), ("2024-01", 0): (5, 5.0), ("2024-02", 0): (7, None)}
+
+
+def test_regional_share_keeps_null_regions_in_denominator(spark, tmp_path):
+    def m(mid, region):
+        return (mid, "F", dt.date(1980, 1, 1), region, 1, "ACTIVE", T(2023, 1, 1))
+
+    monetary = [(mid, dt.date(2024, 10, 1), Decimal("10.00"), None, None, None, None, None, None, None, "N", None, None)
+                for mid in (1, 2, 3)]
+    folder = write_tables(spark, str(tmp_path), {
+        "members": [m(1, "a"), m(2, None), m(3, "a")],
+        "feature_monetary": monetary,
+        "invoices": [(i, i, Decimal("5.00"), T(2024, 5, 1), T(2024, 5, 2)) for i in (1, 2, 3)],
+    })
+    from telcolens.plans import region
+
+    rows = region.regional_sales(JobContext.open(spark, folder)).collect()
+    assert [(r.region, r["count"], r.ratio, r.churn_risk_count) for r in rows] == [("a", 2, 66.67, 0)]
+
+
+def test_members_without_rfm_get_defaults(spark, tmp_path):
+    # Member 2's only bill has no amount, so its monetary value is null and it has no RFM row.
+    folder = write_tables(spark, str(tmp_path), {
+        "members": [member(1), member(2)],
+        "invoices": [(1, 1, Decimal("5.00"), T(2024, 12, 1), T(2024, 12, 2)),
+                     (2, 2, None, T(2024, 12, 1), T(2024, 12, 2))],
+    })
+    from telcolens.plans import customer
+
+    rows = {r.member_id: r for r in customer.customer_analysis(JobContext.open(spark, folder)).collect()}
+    two = rows[2]
+    assert (two.ltv, two.rfm_score, two.type, two.lifecycle_stage, two.r_score, two.f_score, two.m_score) == (
+        0.0, 0, "COMMON", "ACTIVE", 0, 0, 0)
+    assert sorted(r.analysis_id for r in rows.values()) == [0, 1]

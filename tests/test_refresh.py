@@ -47,3 +47,11 @@ def test_history_rerun_replaces_run(spark, tmp_path):
     store.append_run("h", rows, F.lit("r2"))
     store.append_run("h", rows, F.lit("r2"))
     assert store.read_history("h").count() == 2
+
+
+def test_uncommitted_version_is_invisible(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "wh"))
+    store.publish("t", spark.createDataFrame([(1,)], "k int"))
+    # A version folder whose write never committed (as after a crash mid-write).
+    spark.createDataFrame([(9,)], "k int").write.parquet(str(tmp_path / "wh" / "t" / "v99999999999999999999-partial"))
+    assert [r.k for r in store.read("t").collect()] == [1]

@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolens.llm.graph import connected_components
+from telcolens.llm.key_exchange import PACKED, pack_keys, unpack_keys
 from telcolens.llm.tables import broadcast_if_small, read_table, saved, shuffle_partitions
 from telcolens.llm.words import mix, shingle_sets
 
 FAMILY_CHUNK = 1000
-KEY_BYTES = 6
 
 
 def _utf8(texts: pd.Series) -> list[bytes]:
@@ -82,17 +82,7 @@ def _signatures(words: int, percent: int, parts: int):
                         continue
                     keys.append(block_keys(s, percent))
                     owners.append(np.full(len(keys[-1]), i, "u2"))
-                key, owner = np.concatenate(keys), np.concatenate(owners)
-                part = (key >> np.uint64(KEY_BYTES * 8)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                borders = np.searchsorted(part[order], np.arange(parts + 1))
-                narrow = key[order].view("u1").reshape(-1, 8)[:, :KEY_BYTES]
-                rows = []
-                for p in range(parts):
-                    a, b = borders[p], borders[p + 1]
-                    if a < b:
-                        used, place = np.unique(owner[order[a:b]], return_inverse=True)
-                        rows.append((p, narrow[a:b].tobytes(), place.astype("u2").tobytes(), ids[used].tobytes()))
+                rows = pack_keys(np.concatenate(keys), np.concatenate(owners), ids, parts)
                 if copies:
                     rows.append((int(ids[0]) % parts, None, None, np.array(copies, "i8").tobytes()))
                 yield pd.DataFrame(rows, columns=["part", "keys", "owners", "ids"])
@@ -102,18 +92,9 @@ def _signatures(words: int, percent: int, parts: int):
 
 def _meet(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
     """Links each document to the smallest one that shares a key."""
-    links, keys, owners = [np.zeros((0, 2), "i8")], [np.zeros(0, "u8")], [np.zeros(0, "i8")]
-    for key, owner, ids in zip(frame["keys"], frame["owners"], frame["ids"]):
-        if key is None:
-            links.append(np.frombuffer(ids, "i8").reshape(-1, 2))
-            continue
-        wide = np.zeros((len(key) // KEY_BYTES, 8), "u1")
-        wide[:, :KEY_BYTES] = np.frombuffer(key, "u1").reshape(-1, KEY_BYTES)
-        keys.append(wide.view("u8").ravel())
-        owners.append(np.frombuffer(ids, "i8")[np.frombuffer(owner, "u2")])
-    key, owner = np.concatenate(keys), np.concatenate(owners)
-    order = np.lexsort((owner, key))
-    key, owner = key[order], owner[order]
+    copies = frame["keys"].isna()
+    links = [np.frombuffer(pairs, "i8").reshape(-1, 2) for pairs in frame["ids"][copies]]
+    key, owner = unpack_keys(frame.loc[~copies, ["keys", "owners", "ids"]].itertuples(index=False, name=None))
     new = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
     leader = owner[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else owner
     met = leader != owner
@@ -186,7 +167,7 @@ def near_copy_components(documents: DataFrame, words: int = 5, percent: int = 80
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     met = (
         texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .mapInPandas(_signatures(words, percent, parts), "part int, keys binary, owners binary, ids binary")
+        .mapInPandas(_signatures(words, percent, parts), PACKED)
         .groupBy("part")
         .applyInPandas(_meet, "a long, b long")
     )

@@ -12,7 +12,7 @@ BYTE_CODES[65:91] = BYTE_CODES[97:123]  # A-Z as a-z
 PLACES = _random.integers(0, 2**64, 16, dtype="u8") | np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASE = 0x9E3779B97F4A7C15
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -31,7 +31,8 @@ SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 BUCKETS = 2**16
 TRAINING_TEXTS = 5_000
 SWITCH_PENALTY = 12.0
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
+CHARS_LABELLED = 16_000_000
 UNKNOWN = "und"
 
 
@@ -73,10 +74,10 @@ def split_words(texts: list[str]) -> Words:
     return Words(buckets, np.cumsum(length) - length, scripts[codes[start]], start - offsets[of], length, of)
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
+def _chunks(texts: list[str], limit: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
     first, size = 0, 0
     for i, t in enumerate(texts):
-        if size and size + len(t) > CHARS_AT_ONCE:
+        if size and size + len(t) > limit:
             yield first, i
             first, size = i, 0
         size += len(t)
@@ -168,14 +169,14 @@ def label_texts(texts: list[str | None], model: Model, penalty: float) -> pd.Dat
     for a, b in _chunks(texts):
         part = split_words(texts[a:b])
         scores.append(model.word_scores(part))
-        words.append((part.of + a, part.start, part.length))
+        words.append(tuple(x.astype("i4") for x in (part.of + a, part.start, part.length)))
     of, start, length = (np.concatenate(x) for x in zip(*words)) if words else (np.zeros(0, "i8"),) * 3
     first = np.searchsorted(of, np.arange(len(texts) + 1))
     n = len(model.languages)
     if not n:
         return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "spans": ""}, index=range(len(texts)))
     labels = best_languages(np.concatenate(scores), first, penalty)
-    letters = np.bincount(of * n + labels, length, minlength=n * len(texts)).reshape(-1, n)
+    letters = np.bincount(of.astype("i8") * n + labels, length, minlength=n * len(texts)).reshape(-1, n)
     whole = letters.sum(axis=1)
     names = np.array([*model.languages, UNKNOWN], object)
     winner = np.where(whole > 0, letters.argmax(axis=1), n)
@@ -203,8 +204,10 @@ def identify_languages(documents: DataFrame, model: Model, penalty: float = SWIT
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = label_texts(frame["text"].tolist(), model, penalty)
-            yield pd.concat([frame.reset_index(drop=True), found], axis=1)
+            texts = frame["text"].fillna("").tolist()
+            for a, b in _chunks(texts, CHARS_LABELLED):
+                found = label_texts(texts[a:b], model, penalty)
+                yield pd.concat([frame.iloc[a:b].reset_index(drop=True), found], axis=1)
 
     return kept.mapInPandas(judge, schema)
 

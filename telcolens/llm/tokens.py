@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 #: Letters whose lower case depends on where they stand.
 CONTEXT_CASED = "Σİ"
 
@@ -38,6 +38,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = False
         self.letters = _ByteLetters(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {"": b""}
 
     def _plain(self, word: str) -> bool:
@@ -46,18 +47,21 @@ class WordEncoder:
         )
 
     def _learn(self, words: set[str]) -> None:
-        known, model, odd = self.known, self.tokenizer.model, []
+        known, packed, model, odd = self.known, self.packed, self.tokenizer.model, []
         stems = {w: w.rstrip(".,") for w in words}
         for part in {p for w, s in stems.items() for p in (s, w[len(s) :])} - known.keys():
             if self._plain(part):
-                ids = [t.id for t in model.tokenize(part.lower().translate(self.letters))]
-                known[part] = np.array(ids, "<u4").tobytes()
+                plain = part.lower()
+                if not plain.isascii():
+                    plain = plain.translate(self.letters)
+                known[part] = b"".join([packed[t.id] for t in model.tokenize(plain)])
             else:
                 odd.append(part)
         for part, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
             known[part] = np.array(found.ids, "<u4").tobytes()
         for w, s in stems.items():
-            known[w] = known[s] + known[w[len(s) :]]
+            if w != s:
+                known[w] = known[s] + known[w[len(s) :]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""

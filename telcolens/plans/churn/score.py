@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from telcolens.functions.numeric import round_half_even
 from telcolens.operators.metrics import score_column
 from telcolens.plans.churn.features import ALL_FEATURES, churn_base, churn_features
-from telcolens.plans.churn.train import _exists, deployed_model_path, ensure_deployed_model
+from telcolens.plans.churn.train import _exists, deployed_model_path
 from telcolens.plans.context import JobContext
 
 PREDICTION_SNAPSHOT = "churn_prediction_snapshot"
@@ -81,7 +81,6 @@ def lookup_prediction(predictions: DataFrame, member_id: int) -> DataFrame:
 
 
 def churn_scoring_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score with the deployed model (trained first if this catalog never had one)."""
+    """Score with the deployed model; fails when none was trained."""
     ctx = JobContext.open(spark, source_dir)
-    ensure_deployed_model(ctx)
     return refresh_predictions(ctx, score_members(ctx))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from telcolens.functions.dates import month_index, year_month
 from telcolens.functions.numeric import finite_or_null
-from telcolens.operators.sizing import bounded_broadcast
 from telcolens.plans.context import JobContext
 from telcolens.plans.ltv import current_invoices, member_invoice_stats
 from telcolens.sources.catalog import latest_per_member
@@ -25,8 +24,6 @@ SEGMENTS = ("all", "high_consult", "vip", "big_spender")
 HIGH_CONSULT_MIN_CONTACTS = 5
 VIP_MIN_SPEND = 1_000_000
 BIG_SPENDER_MIN_REVENUE = 1_000_000
-# Approximate counts are exact for groups smaller than this.
-EXACT_BELOW = 100
 
 
 def _check_segment(segment: str) -> None:
@@ -134,37 +131,23 @@ def cohort_retention_wide(retention: DataFrame) -> DataFrame:
     )
 
 
-def cohort_counts_approx(ctx: JobContext, exact_below: int = EXACT_BELOW) -> DataFrame:
+def cohort_counts_approx(ctx: JobContext) -> DataFrame:
     """Approximate distinct buyers per (join month, cohort index), segment all.
 
-    HyperLogLog++ sketches (1% relative standard error) are built map-side per
-    group, so only sketches are shuffled, never member lists. Sketches can
-    still collide on tiny groups, so groups estimated under `2 * exact_below`
-    are counted exactly: only their (group, member) pairs pass a broadcast
-    semi-join before a distinct. That set of groups is bounded by the
-    calendar (join months x month offsets), not by the data volume, and the
-    pairs behind it by `2 * exact_below` members per group.
+    Theta sketches of up to 2**14 members are built map-side, so only sketches are
+    shuffled. Groups with fewer members are counted exactly, larger ones within about 1%.
     """
     inv = current_invoices(ctx).select("member_id", "created_at")
     members = ctx.table("members").select("member_id", F.col("created_at").alias("joined_at"))
-    pairs = inv.join(members, "member_id").select(
-        "member_id",
-        year_month(F.col("joined_at")).alias("join_month"),
-        (month_index(F.col("created_at")) - month_index(F.col("joined_at"))).cast("int").alias("cohort_index"),
-    )
-    group = ["join_month", "cohort_index"]
-    # One row per group (bounded by the calendar); checkpointed so both uses below share one pass.
-    approx = pairs.groupBy(*group).agg(F.approx_count_distinct("member_id", 0.01).alias("estimate")).checkpoint(eager=True)
-    small = approx.where(F.col("estimate") < 2 * exact_below).select(*group)
-    exact = (
-        pairs.join(bounded_broadcast(small), group, "left_semi")
-        .select(*group, "member_id")
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, group, "left").select(
-        *group, F.coalesce(F.col("exact"), F.col("estimate")).alias("buyers_estimate")
+    return (
+        inv.join(members, "member_id")
+        .select(
+            "member_id",
+            year_month(F.col("joined_at")).alias("join_month"),
+            (month_index(F.col("created_at")) - month_index(F.col("joined_at"))).cast("int").alias("cohort_index"),
+        )
+        .groupBy("join_month", "cohort_index")
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("member_id", 14)).alias("buyers_estimate"))
     )
 
 

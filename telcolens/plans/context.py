@@ -37,9 +37,9 @@ class JobContext:
             self._dims[name] = bounded_broadcast(self.sources.table(name))
         return self._dims[name]
 
-    def refresh(self, name: str, result: DataFrame) -> DataFrame:
-        """Replace snapshot `name` with `result` (kept when empty) and return the snapshot."""
-        self.store.publish(name, result)
+    def refresh(self, name: str, result: DataFrame, keep_if_empty: bool = True) -> DataFrame:
+        """Replace snapshot `name` with `result` and return the snapshot; an empty result replaces only if told to."""
+        self.store.publish(name, result, keep_if_empty)
         return self.store.read_or_empty(name, result.schema)
 
     def at(self, as_of: str) -> "JobContext":

@@ -87,10 +87,12 @@ ANALYSIS_SCHEMA = StructType([
 
 
 def current_analysis(ctx: JobContext) -> DataFrame:
-    """The analysis snapshot, refreshed first when it was never written."""
-    if not ctx.store.exists(ANALYSIS):
-        return refresh_customer_analysis(ctx)
-    return ctx.store.read(ANALYSIS).select(*ANALYSIS_COLUMNS)
+    """The analysis as of the context's reference time; a snapshot of another run is refreshed first."""
+    if ctx.store.exists(ANALYSIS):
+        stored = ctx.store.read(ANALYSIS).select(*ANALYSIS_COLUMNS)
+        if stored.where(F.col("created_at") != as_of_literal(ctx.as_of)).isEmpty():
+            return stored
+    return refresh_customer_analysis(ctx)
 
 
 def latest_analysis(history: DataFrame) -> DataFrame:

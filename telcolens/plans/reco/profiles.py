@@ -25,15 +25,15 @@ UNKNOWN_BIRTH_YEAR = 1970
 
 def reco_profiles(ctx: JobContext) -> DataFrame:
     """One row per member with latest usage, monetary and consultation rows and an analysis row."""
-    usage = latest_per_member(ctx.table("feature_usage")).select(
-        "member_id", "total_usage_amount", "usage_active_days_30d", "usage_peak_hour"
-    )
-    monetary = latest_per_member(ctx.table("feature_monetary")).select(
-        "member_id", "avg_monthly_bill", "total_revenue", "payment_delay_count"
-    )
-    consult = latest_per_member(ctx.table("feature_consultation")).select(
-        "member_id", "top_consult_category", "total_consult_count"
-    )
+    usage = latest_per_member(ctx.table("feature_usage").select(
+        "member_id", "feature_base_date", "total_usage_amount", "usage_active_days_30d", "usage_peak_hour"
+    )).drop("feature_base_date")
+    monetary = latest_per_member(ctx.table("feature_monetary").select(
+        "member_id", "feature_base_date", "avg_monthly_bill", "total_revenue", "payment_delay_count"
+    )).drop("feature_base_date")
+    consult = latest_per_member(ctx.table("feature_consultation").select(
+        "member_id", "feature_base_date", "top_consult_category", "total_consult_count"
+    )).drop("feature_base_date")
     analysis = current_analysis(ctx).select("member_id", "rfm_score", "type", "ltv")
     plan = current_plan(ctx).select(
         "member_id",

@@ -11,7 +11,6 @@ size, and only the ten best neighbours per target ever leave the task.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -35,8 +34,6 @@ VOTE_POINTS = 10
 AGE_BONUS = 20
 FAMILY_BONUS = 15
 SIMILAR_SNAPSHOT = "similar_recommend_snapshot"
-# Regions are a short list; per-region settings travel in the plan as literals.
-MAX_REGIONS = 100_000
 
 SIMILARITY_FEATURES = [
     "household_type", "total_usage_amount", "usage_active_days_30d", "avg_monthly_bill",
@@ -48,11 +45,15 @@ NEIGHBOUR_SCHEMA = "member_id long, neighbour_id long, similarity double, rank i
 
 def candidates(ctx: JobContext) -> DataFrame:
     """Members with a region and latest usage, monetary and consultation rows, with raw features."""
-    usage = latest_per_member(ctx.table("feature_usage")).select(
-        "member_id", "total_usage_amount", "usage_active_days_30d", "usage_peak_hour"
-    )
-    monetary = latest_per_member(ctx.table("feature_monetary")).select("member_id", "avg_monthly_bill")
-    consult = latest_per_member(ctx.table("feature_consultation")).select("member_id", "total_consult_count")
+    usage = latest_per_member(ctx.table("feature_usage").select(
+        "member_id", "feature_base_date", "total_usage_amount", "usage_active_days_30d", "usage_peak_hour"
+    )).drop("feature_base_date")
+    monetary = latest_per_member(ctx.table("feature_monetary").select(
+        "member_id", "feature_base_date", "avg_monthly_bill"
+    )).drop("feature_base_date")
+    consult = latest_per_member(ctx.table("feature_consultation").select(
+        "member_id", "feature_base_date", "total_consult_count"
+    )).drop("feature_base_date")
     members = ctx.table("members").where(F.col("region").isNotNull()).select(
         "member_id", "region", "household_type", "birth_date"
     )
@@ -123,11 +124,14 @@ def _nearest(key, targets: pd.DataFrame, pool: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _region_counts(df: DataFrame) -> dict:
-    rows = df.groupBy("region").agg(F.count(F.lit(1)).alias("n")).limit(MAX_REGIONS + 1).collect()
-    if len(rows) > MAX_REGIONS:
-        raise ValueError(f"more than {MAX_REGIONS} regions; regional search expects a short region list")
-    return {r["region"]: r["n"] for r in rows}
+def target_buckets(cands: DataFrame, per_task: int) -> DataFrame:
+    """(region, buckets): into how many groups a region's targets are dealt so that none is too large."""
+    return cands.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / per_task).cast("int").alias("buckets"))
+
+
+def _own_columns(df: DataFrame) -> DataFrame:
+    """The same rows with columns of their own, for a cogroup with a frame of the same origin."""
+    return df.toDF(*[f"_{c}" for c in df.columns]).toDF(*df.columns)
 
 
 def checkpointed_candidates(ctx: JobContext) -> DataFrame:
@@ -144,36 +148,23 @@ def similar_members(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
     # Standardise with each region's pool statistics (one row per region, size-checked broadcast).
     scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
-    # Buckets per region so that no group holds more than TARGETS_PER_TASK targets.
-    per_region = _region_counts(cands)
-    buckets = {reg: max(1, math.ceil(n / TARGETS_PER_TASK)) for reg, n in per_region.items()}
-    bucket_count = F.coalesce(
-        F.element_at(F.create_map(*[x for reg, b in buckets.items() for x in (F.lit(reg), F.lit(b))]), F.col("region"))
-        if buckets else F.lit(1),
-        F.lit(1),
+    buckets = target_buckets(cands, TARGETS_PER_TASK)
+    targets = scaled_targets.join(buckets, "region").select(
+        "region", F.pmod(F.xxhash64("member_id"), "buckets").cast("int").alias("bucket"), "member_id", "features"
     )
-    targets = scaled_targets.select(
-        "region", F.pmod(F.xxhash64("member_id"), bucket_count).cast("int").alias("bucket"), "member_id", "features"
+    pool_copies = scaled_pool.join(buckets, "region").select(
+        "region", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"), "member_id", "features"
     )
-    pool_copies = scaled_pool.select(
-        F.col("region").alias("pool_region"),
-        F.explode(F.sequence(F.lit(0), bucket_count - 1)).alias("pool_bucket"),
-        F.col("member_id").alias("pool_member_id"),
-        F.col("features").alias("pool_features"),
-    ).toDF("region", "bucket", "member_id", "features")
     return (
         targets.groupBy("region", "bucket")
-        .cogroup(pool_copies.groupBy("region", "bucket"))
+        .cogroup(_own_columns(pool_copies).groupBy("region", "bucket"))
         .applyInPandas(_nearest, NEIGHBOUR_SCHEMA)
     )
 
 
 LSH_TABLES = 6
-LSH_BITS = 4
+LSH_BITS = 3
 LSH_SEED = 42
-# Pools smaller than this are searched exactly: hashing them into 2**LSH_BITS
-# buckets would leave too few candidates per bucket for good recall.
-LSH_MIN_POOL = (1 << LSH_BITS) * 64
 APPROX_SCHEMA = "member_id long, neighbour_id long, similarity double"
 
 
@@ -199,7 +190,7 @@ def _nearest_in_bucket(key, targets: pd.DataFrame, pool: pd.DataFrame) -> pd.Dat
     return out[["member_id", "neighbour_id", "similarity"]]
 
 
-def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE, min_pool: int = LSH_MIN_POOL) -> DataFrame:
+def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
     """Approximate ten nearest pool neighbours per target by cosine.
 
     Random-hyperplane hashing: in each of LSH_TABLES tables a vector falls in
@@ -208,43 +199,29 @@ def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE, min_pool: int =
     in groups of (region, table, bucket, target bucket). Each table keeps its
     best ten per target; the union is cut to the best ten per member. Every
     similarity returned is exact; only the candidate set is approximate.
-    Regions whose pool is below `min_pool` use one table with one bucket,
-    which is the exact search.
     """
     cands = checkpointed_candidates(ctx)
     pool = region_pool(cands, size).checkpoint(eager=True)
     scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     planes = _hyperplanes(len(SIMILARITY_FEATURES))
-    per_region = _region_counts(cands)
     # Targets per group shrink by the bucket count, so fewer target buckets are needed.
-    per_task = TARGETS_PER_TASK * (1 << LSH_BITS)
-    buckets = {reg: max(1, math.ceil(n / per_task)) for reg, n in per_region.items()}
-    bucket_count = F.coalesce(
-        F.element_at(F.create_map(*[x for reg, b in buckets.items() for x in (F.lit(reg), F.lit(b))]), F.col("region"))
-        if buckets else F.lit(1),
-        F.lit(1),
-    )
-    pool_sizes = _region_counts(pool)
-    hashed = [reg for reg, n in pool_sizes.items() if n >= min_pool]
-    all_tables = F.array(*[F.named_struct(F.lit("t"), F.lit(t), F.lit("sig"), _signature(F.col("features"), planes, t))
-                           for t in range(LSH_TABLES)])
-    one_bucket = F.array(F.named_struct(F.lit("t"), F.lit(0), F.lit("sig"), F.lit(0)))
-    tables = F.when(F.col("region").isin(*hashed), all_tables).otherwise(one_bucket) if hashed else one_bucket
-    targets = scaled_targets.select(
-        "region", F.explode(tables).alias("h"), F.pmod(F.xxhash64("member_id"), bucket_count).cast("int").alias("bucket"),
+    buckets = target_buckets(cands, TARGETS_PER_TASK * (1 << LSH_BITS))
+    tables = F.array(*[
+        F.named_struct(F.lit("t"), F.lit(t), F.lit("sig"), _signature(F.col("features"), planes, t)) for t in range(LSH_TABLES)
+    ])
+    targets = scaled_targets.join(buckets, "region").select(
+        "region", F.explode(tables).alias("h"), F.pmod(F.xxhash64("member_id"), "buckets").cast("int").alias("bucket"),
         "member_id", "features",
     ).select("region", "h.t", "h.sig", "bucket", "member_id", "features")
-    pool_copies = scaled_pool.select(
-        F.col("region").alias("r"), F.explode(tables).alias("h"),
-        F.explode(F.sequence(F.lit(0), bucket_count - 1)).alias("b"),
-        F.col("member_id").alias("m"), F.col("features").alias("f"),
-    ).select(F.col("r"), "h.t", "h.sig", F.col("b"), F.col("m"), F.col("f")).toDF(
-        "region", "t", "sig", "bucket", "member_id", "features"
+    pool_copies = scaled_pool.join(buckets, "region").select(
+        "region", F.explode(tables).alias("h"), "buckets", "member_id", "features"
+    ).select(
+        "region", "h.t", "h.sig", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"), "member_id", "features"
     )
     per_table = (
         targets.groupBy("region", "t", "sig", "bucket")
-        .cogroup(pool_copies.groupBy("region", "t", "sig", "bucket"))
+        .cogroup(_own_columns(pool_copies).groupBy("region", "t", "sig", "bucket"))
         .applyInPandas(_nearest_in_bucket, APPROX_SCHEMA)
     )
     # At most LSH_TABLES * NEIGHBOURS rows per member reach this window.
@@ -273,7 +250,7 @@ def similar_reco_top3(ctx: JobContext, votes: DataFrame | None = None, cfg: Rule
     age_bonus = None
     for word, lo, hi in cfg.age_bands:
         cond = F.coalesce(name.contains(word), F.lit(False)) & (age >= lo) & (age <= hi)
-        reason = F.lit(f"A {word.lower()} plan that suits your age group.")
+        reason = F.lit(f"{word} plan, age within {max(lo, 0)}-{min(hi, 120)}.")
         age_bonus = F.when(cond, F.struct(F.lit(AGE_BONUS).alias("p"), reason.alias("r"))) if age_bonus is None else age_bonus.when(
             cond, F.struct(F.lit(AGE_BONUS).alias("p"), reason.alias("r"))
         )
@@ -289,9 +266,9 @@ def similar_reco_top3(ctx: JobContext, votes: DataFrame | None = None, cfg: Rule
         (F.col("votes") * VOTE_POINTS + F.col("_age.p") + F.when(family, FAMILY_BONUS).otherwise(0)).cast("int").alias("score"),
         F.concat_ws(
             " ",
-            F.format_string("%d similar customers chose this plan.", F.col("votes")),
+            F.format_string("Held by %d of the nearest members.", F.col("votes")),
             F.col("_age.r"),
-            F.when(family, F.lit("Bundling lines lowers the bill for larger households.")),
+            F.when(family, F.lit("Three or more people live in the household.")),
         ).alias("reason"),
     )
     w = Window.partitionBy("member_id").orderBy(F.col("score").desc(), F.col("product_id").asc())

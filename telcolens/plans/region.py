@@ -74,7 +74,7 @@ def regional_sales(ctx: JobContext, predictions: DataFrame | None = None) -> Dat
 
 
 def refresh_regional_sales(ctx: JobContext, predictions: DataFrame | None = None) -> DataFrame:
-    return ctx.refresh(REGION_SNAPSHOT, regional_sales(ctx, predictions))
+    return ctx.refresh(REGION_SNAPSHOT, regional_sales(ctx, predictions), keep_if_empty=False)
 
 
 def latest_feature_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -165,12 +165,12 @@ def plan_conversions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plan_churn_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = JobContext.open(spark, source_dir)
-    return order_plan_churn(ctx.refresh(PLAN_CHURN_SNAPSHOT, plan_churn(ctx)))
+    return order_plan_churn(ctx.refresh(PLAN_CHURN_SNAPSHOT, plan_churn(ctx), keep_if_empty=False))
 
 
 def churn_reasons_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = JobContext.open(spark, source_dir)
-    return ctx.refresh(REASON_SNAPSHOT, churn_reasons(ctx))
+    return ctx.refresh(REASON_SNAPSHOT, churn_reasons(ctx), keep_if_empty=False)
 
 
 def base_subscriptions_job(spark: SparkSession, source_dir: str) -> DataFrame:

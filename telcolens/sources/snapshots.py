@@ -68,17 +68,18 @@ class SnapshotStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def publish(self, name: str, df: DataFrame) -> bool:
+    def publish(self, name: str, df: DataFrame, keep_if_empty: bool = True) -> bool:
         """Write `df` as the new current version of `name`.
 
-        Returns False, and keeps the previous snapshot, when `df` is empty.
+        When `df` is empty, the previous snapshot stays and the result is False;
+        with `keep_if_empty=False` the empty result replaces it.
         The result is computed once: it is written, then the written files are
         probed for a first row.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/{name}/{version}"
         df.write.mode("errorifexists").parquet(target)
-        if self.spark.read.parquet(target).isEmpty():
+        if keep_if_empty and self.spark.read.parquet(target).isEmpty():
             # The folder was created by this call; nothing else refers to it.
             self._fs(target).delete(self._path(target), True)
             return False

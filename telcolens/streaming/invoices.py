@@ -27,6 +27,7 @@ from telcolens.functions.numeric import safe_ratio
 from telcolens.operators.dedup import latest_version
 from telcolens.plans.context import JobContext
 from telcolens.plans.ltv import LTV_COLUMNS, LTV_MULTIPLIER
+from telcolens.session import shared_dir
 from telcolens.sources.schemas import INVOICES
 
 INVOICE_STATE = "invoice_state"
@@ -49,12 +50,10 @@ def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -
     )
 
 
-def merge_invoice_state(ctx: JobContext, batch: DataFrame, name: str = INVOICE_STATE) -> DataFrame:
+def merged_invoices(ctx: JobContext, batch: DataFrame, name: str) -> DataFrame:
     """State after the batch: the latest delivery of every invoice seen so far."""
     previous = ctx.store.read_or_empty(name, INVOICES)
-    merged = latest_version(previous.unionByName(batch.select(*INVOICES.fieldNames())), "invoice_id", "loaded_at")
-    ctx.store.publish(name, merged)
-    return ctx.store.read(name)
+    return latest_version(previous.unionByName(batch.select(*INVOICES.fieldNames())), "invoice_id", "loaded_at")
 
 
 def classify(ctx: JobContext, state: DataFrame) -> DataFrame:
@@ -69,22 +68,27 @@ def classify(ctx: JobContext, state: DataFrame) -> DataFrame:
 
 
 def upsert_batch(ctx: JobContext, batch: DataFrame, batch_id: int) -> None:
-    state = merge_invoice_state(ctx, batch)
-    tagged = classify(ctx, state)
-    ctx.store.publish(CURRENT_INVOICES, tagged.where(F.col("reason").isNull()).select(*INVOICES.fieldNames()))
-    ctx.store.publish(QUARANTINE, tagged.where(F.col("reason").isNotNull()).select(*INVOICES.fieldNames(), "reason"))
+    ctx.store.publish(INVOICE_STATE, merged_invoices(ctx, batch, INVOICE_STATE))
+    tagged = classify(ctx, ctx.store.read_or_empty(INVOICE_STATE, INVOICES))
+    accepted, held = F.col("reason").isNull(), F.col("reason").isNotNull()
+    # A correction may withdraw the last accepted or the last quarantined invoice.
+    ctx.store.publish(CURRENT_INVOICES, tagged.where(accepted).select(*INVOICES.fieldNames()), keep_if_empty=False)
+    ctx.store.publish(QUARANTINE, tagged.where(held).select(*INVOICES.fieldNames(), "reason"), keep_if_empty=False)
 
 
 def ltv_batch(ctx: JobContext, batch: DataFrame, batch_id: int) -> None:
-    touched = batch.select("member_id").distinct()
-    state = merge_invoice_state(ctx, batch, LTV_STATE)
+    shared_dir(ctx.spark)
+    # A correction can move an invoice, so its former owner changes as well.
+    before = ctx.store.read_or_empty(LTV_STATE, INVOICES)
+    former = before.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi").select("member_id")
+    touched = batch.select("member_id").union(former).distinct()
+    state = merged_invoices(ctx, batch, LTV_STATE).checkpoint(eager=True)
     members = ctx.table("members").select("member_id")
-    # Recompute only the touched members, from their complete current invoices.
-    rows = state.join(touched, "member_id", "left_semi").join(members, "member_id", "left_semi")
-    stats = rows.groupBy("member_id").agg(
+    # One row per member before any join, so that a member with very many invoices is no hot key.
+    stats = state.groupBy("member_id").agg(
         F.sum("billed_amount").alias("s"), F.count("billed_amount").alias("n"),
         F.min("created_at").alias("first"), F.max("created_at").alias("last"),
-    )
+    ).join(touched, "member_id", "left_semi").join(members, "member_id", "left_semi")
     avg_value = safe_ratio(F.col("s"), F.col("n"))
     fresh = stats.select(
         "member_id",
@@ -96,7 +100,9 @@ def ltv_batch(ctx: JobContext, batch: DataFrame, batch_id: int) -> None:
     )
     previous = ctx.store.read_or_empty(STREAM_LTV, fresh.schema)
     kept = previous.join(touched, "member_id", "left_anti")
-    ctx.store.publish(STREAM_LTV, kept.unionByName(fresh).select(*LTV_COLUMNS))
+    ctx.store.publish(STREAM_LTV, kept.unionByName(fresh).select(*LTV_COLUMNS), keep_if_empty=False)
+    # The state comes last: if the batch is replayed, the former owners are still known.
+    ctx.store.publish(LTV_STATE, state)
 
 
 def run_invoice_stream(ctx: JobContext, landing_dir: str, handler, name: str, files_per_batch: int = 1) -> None:

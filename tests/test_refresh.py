@@ -16,9 +16,9 @@ def test_full_refresh_and_report(spark, sf001):
     steps = {r.step: r for r in refresh.full_refresh(ctx).collect()}
     assert [s for s in steps] == [
         "ltv", "cohort", "plan_conversions", "plan_churn", "churn_reasons",
-        "churn_prediction", "customer_analysis", "regional_sales",
+        "churn_model", "churn_prediction", "customer_analysis", "regional_sales",
     ]
-    assert all(r.status in ("ok", "skipped") for r in steps.values())
+    assert all(r.status == "ok" for r in steps.values())
     report = {r.sheet: r for r in refresh.export_report(ctx).collect()}
     assert set(report) == {"kpi_summary", "customer_detail", "cohort", "region", "ltv", "plan_churn"}
     assert report["kpi_summary"].rows == 1 and not report["customer_detail"].placeholder

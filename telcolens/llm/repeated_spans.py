@@ -104,7 +104,7 @@ def _repeated_keys(key: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
 def shared_prefixes(strings: list[bytes]) -> np.ndarray:
     """How many leading bytes each string shares with the one before."""
     width = max(map(len, strings))
-    table = np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings), "u1").reshape(-1, width)
+    table = np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings), "u1").reshape(len(strings), width)
     differs = np.concatenate([table[1:] != table[:-1], np.ones((len(table) - 1, 1), bool)], axis=1).argmax(axis=1)
     size = np.array([len(s) for s in strings])
     return np.concatenate([[0], np.minimum(differs, np.minimum(size[1:], size[:-1]))])

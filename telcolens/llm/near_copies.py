@@ -21,7 +21,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from telcolens.llm.graph import connected_components
@@ -30,6 +30,7 @@ from telcolens.llm.tables import broadcast_if_small, read_table, saved, shuffle_
 from telcolens.llm.words import mix, shingle_sets
 
 FAMILY_CHUNK = 1000
+SKETCH_CHUNK = 4000
 
 
 def _utf8(texts: pd.Series) -> list[bytes]:
@@ -111,6 +112,17 @@ def parity_sketches(sets: list[np.ndarray], bits: int) -> np.ndarray:
     return sketches.reshape(len(sets), -1)
 
 
+def sketch_bits(size: int) -> int:
+    """A power of two, at least as many bits as elements."""
+    return max(64, 1 << (size - 1).bit_length())
+
+
+def folded(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches cut to the shortest one's length: the XOR of a sketch's halves is the sketch with half the bits."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+
+
 def similar_groups(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
     """For each set, the position of the first set of its group; sets with similarity >= percent / 100 share a group.
 
@@ -151,6 +163,41 @@ def _settle(percent: int):
     return settle
 
 
+def _close(percent: int):
+    """Links documents whose sketches are no farther apart than similar sets can be."""
+    share = (100 - percent) / (100 + percent)
+
+    def close(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
+        ids, size, side = (frame[c].to_numpy("int64") for c in ("doc_id", "size", "side"))
+        mixed = len(np.unique(side)) > 1
+        sketches = folded([np.frombuffer(s, "u8") for s in frame["sketch"]])
+        group = np.arange(len(ids))
+        for i in range(len(ids) - 1):
+            others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+            if mixed:
+                others = others[side[others] != side[i]]
+            distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype="i8")
+            near = np.unique(group[others[distance <= share * (size[others] + size[i]) + 1e-6]])
+            if len(near):
+                group[np.isin(group, near)] = group[i]
+        linked = group != np.arange(len(group))
+        return pd.DataFrame({"a": ids[linked], "b": ids[group[linked]]})
+
+    return close
+
+
+def in_chunk_pairs(rows: DataFrame, group: list[str], chunk: int) -> GroupedData:
+    """`rows` by group, a group with more than `chunk` rows by each pair of its chunks; single rows are left out."""
+    chunks = rows.groupBy(*group).count().where("count > 1").select(*group, F.ceil(F.col("count") / chunk).alias("chunks"))
+    dealt = rows.join(chunks, group).withColumn("side", F.pmod(F.xxhash64("doc_id"), F.col("chunks")))
+    return (
+        dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+        .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+        .drop("other", "chunks")
+        .groupBy(*group, "low", "high")
+    )
+
+
 def near_copy_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Size of the shingle set and component of every document.
 
@@ -179,31 +226,33 @@ def near_copy_components(documents: DataFrame, words: int = 5, percent: int = 80
             sets = list(shingle_sets(_utf8(frame["text"]), words))
             wanted = [len(s) > 0 and known for s, known in zip(sets, frame["family"].notna())]
             yield frame[["doc_id", "family"]].assign(
-                n_shingles=[len(s) for s in sets], shingles=[s.tobytes() if w else None for s, w in zip(sets, wanted)]
+                n_shingles=[len(s) for s in sets],
+                shingles=[s.tobytes() if w else None for s, w in zip(sets, wanted)],
+                sketch=[parity_sketches([s], sketch_bits(len(s))).tobytes() if w else None for s, w in zip(sets, wanted)],
             )
 
     sets = saved(
-        texts.join(broadcast_if_small(families), "doc_id", "left").mapInPandas(measure, "doc_id long, family long, n_shingles long, shingles binary"),
+        texts.join(broadcast_if_small(families), "doc_id", "left").mapInPandas(
+            measure, "doc_id long, family long, n_shingles long, shingles binary, sketch binary"
+        ),
         "shingle-sets",
     )
     # Equal sets meet by their hash first, so that a family holds different texts only.
-    members = sets.where("shingles IS NOT NULL").select("doc_id", "family", F.sha2("shingles", 256).alias("content"))
-    first = members.groupBy("family", "content").agg(F.min("doc_id").alias("first"))
-    copies = members.join(first, ["family", "content"]).where("doc_id != first").select("doc_id", "first")
-    chunks = first.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_CHUNK).alias("chunks"))
-    # A large family is cut into chunks, and each pair of chunks is a task of its own.
-    dealt = (
-        first.select("family", F.col("first").alias("doc_id"))
-        .join(chunks, "family")
-        .withColumn("side", F.pmod(F.xxhash64("doc_id"), F.col("chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        .select("family", "doc_id", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    )
-    alike = (
-        dealt.join(sets.select("doc_id", "shingles").where("shingles IS NOT NULL"), "doc_id")
-        .groupBy("family", "low", "high")
-        .applyInPandas(_settle(percent), "a long, b long")
+    members = sets.where("shingles IS NOT NULL").select("doc_id", "family", "n_shingles", "sketch", F.sha2("shingles", 256).alias("content"))
+    first = saved(
+        members.groupBy("family", "content").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")),
+        "different-sets",
     )
+    copies = members.join(first.select("family", "content", "first"), ["family", "content"]).where("doc_id != first").select("doc_id", "first")
+    # A shared passage can tie documents to a family that are far apart: sketches in pairs of size bands sort these out.
+    band = F.floor(F.log("size") / math.log(100 / percent) + 1e-9)
+    banded = first.select("family", F.col("first").alias("doc_id"), "size", "sketch", F.explode(F.array(band - 1, band)).alias("band"))
+    close = in_chunk_pairs(banded, ["family", "band"], SKETCH_CHUNK).applyInPandas(_close(percent), "a long, b long")
+    found = connected_components(close)
+    tight = found.union(found.select("component", "component").distinct()).toDF("doc_id", "family")
+    alike = in_chunk_pairs(
+        tight.join(sets.select("doc_id", "shingles").where("shingles IS NOT NULL"), "doc_id"), ["family"], FAMILY_CHUNK
+    ).applyInPandas(_settle(percent), "a long, b long")
     components = connected_components(alike.union(copies))
     return sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

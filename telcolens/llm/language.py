@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolens.llm.tables import read_table
+from telcolens.llm.tables import hand_over_few_texts, read_table
 
 #: First code point of each range and the script that begins there; "" where letters belong to none of these.
 SCRIPTS = [
@@ -136,6 +136,7 @@ def train(labelled: DataFrame, texts_each: int = TRAINING_TEXTS) -> Model:
 
     Which texts are taken depends on a hash of the text. Null texts and labels are left out.
     """
+    hand_over_few_texts(labelled.sparkSession)
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(counts)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from telcolens.llm.graph import connected_components
 from telcolens.llm.key_exchange import PACKED, pack_keys, unpack_keys
-from telcolens.llm.tables import broadcast_if_small, read_table, saved, shuffle_partitions
+from telcolens.llm.tables import broadcast_if_small, hand_over_few_texts, read_table, saved, shuffle_partitions
 from telcolens.llm.words import mix, shingle_sets
 
 FAMILY_CHUNK = 1000
@@ -210,6 +210,7 @@ def near_copy_components(documents: DataFrame, words: int = 5, percent: int = 80
     formed; a row without a doc_id has no component. Other columns are ignored.
     """
     spark = documents.sparkSession
+    hand_over_few_texts(spark)
     parts = 2 * shuffle_partitions(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     met = (

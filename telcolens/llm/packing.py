@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolens.llm.tables import read_table, saved
+from telcolens.llm.tables import hand_over_few_texts, read_table, saved
 from telcolens.llm.tokens import encoder
 from telcolens.operators.ranking import global_row_numbers
 
@@ -203,6 +203,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
     or empty text is the closing id alone. Repeated rows are packed each; other
     columns are ignored; no documents give no pieces.
     """
+    hand_over_few_texts(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))

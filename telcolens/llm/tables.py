@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from telcolens.session import shared_dir
 
 BROADCAST_ROWS = 500_000
+BATCH_TEXTS = 2_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let Python workers get at most BATCH_TEXTS rows at once, so that batches of long texts stay small.
+
+    Only sizes of batches change, never results; a smaller limit set in the session stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if not 0 < current <= BATCH_TEXTS:
+        spark.conf.set(key, str(BATCH_TEXTS))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

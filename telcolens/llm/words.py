@@ -68,9 +68,9 @@ def in_chunks(texts: list[bytes], limit: int = BYTES_AT_ONCE) -> Iterator[tuple[
         yield first, len(texts)
 
 
-def text_words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def text_words(texts: list[bytes], limit: int = BYTES_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each chunk of texts: word hashes, starts and ends (in the chunk's bytes), and where each text's words begin."""
-    for a, b in in_chunks(texts):
+    for a, b in in_chunks(texts, limit):
         data = np.frombuffer(b"\n".join(texts[a:b]), "u1")
         starts, ends = word_spans(data)
         offsets = np.cumsum([0, *(len(t) + 1 for t in texts[a:b])])

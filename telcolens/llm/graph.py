@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state:
             return current.select("node", F.col("to").alias("component"))
         state = now
+
+
+def smallest_connected(links: np.ndarray) -> np.ndarray:
+    """(node, smallest node connected to it) for all nodes of `links` but the smallest ones themselves.
+
+    Links of one task shrink to one row for each node at most, and connect the same nodes.
+    """
+    nodes, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    smallest = np.arange(len(nodes))
+    while (smallest[a] != smallest[b]).any():
+        low = np.minimum(smallest[a], smallest[b])
+        for end in (a, b):
+            np.minimum.at(smallest, smallest[end], low)
+        while (smallest[smallest] != smallest).any():
+            smallest = smallest[smallest]
+    others = smallest != np.arange(len(nodes))
+    return np.stack([nodes[others], nodes[smallest[others]]], axis=1)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from telcolens.llm.graph import connected_components
+from telcolens.llm.graph import connected_components, smallest_connected
 from telcolens.llm.key_exchange import PACKED, pack_keys, unpack_keys
 from telcolens.llm.tables import broadcast_if_small, hand_over_few_texts, read_table, saved, shuffle_partitions
 from telcolens.llm.words import mix, shingle_sets
@@ -92,7 +92,7 @@ def _signatures(words: int, percent: int, parts: int):
 
 
 def _meet(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
-    """Links each document to the smallest one that shares a key."""
+    """Links each document to the smallest one that shared keys connect it to within this part."""
     copies = frame["keys"].isna()
     links = [np.frombuffer(pairs, "i8").reshape(-1, 2) for pairs in frame["ids"][copies]]
     key, owner = unpack_keys(frame.loc[~copies, ["keys", "owners", "ids"]].itertuples(index=False, name=None))
@@ -100,7 +100,7 @@ def _meet(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
     leader = owner[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else owner
     met = leader != owner
     links.append(np.stack([owner[met], leader[met]], axis=1))
-    return pd.DataFrame(np.unique(np.concatenate(links), axis=0), columns=["a", "b"])
+    return pd.DataFrame(smallest_connected(np.concatenate(links)), columns=["a", "b"])
 
 
 def parity_sketches(sets: list[np.ndarray], bits: int) -> np.ndarray:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolens.llm.tables import hand_over_few_texts, read_table
+from telcolens.llm.tables import hand_over_few_texts, read_table, releasing
 
 #: First code point of each range and the script that begins there; "" where letters belong to none of these.
 SCRIPTS = [
@@ -145,6 +145,7 @@ def train(labelled: DataFrame, texts_each: int = TRAINING_TEXTS) -> Model:
     chance = F.element_at(F.create_map(*[F.lit(x) for n, c in counts.items() for x in (n, min(1.0, texts_each / c))]), F.col("lang"))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance * (1 << 30))
 
+    @releasing
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros((len(languages), BUCKETS), "i8")
         scripts = np.zeros((len(languages), len(SCRIPT_NAMES)), "i8")
@@ -203,6 +204,7 @@ def identify_languages(documents: DataFrame, model: Model, penalty: float = SWIT
     kept = documents.drop(*results)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "lang_pred string, score double, spans string"])
 
+    @releasing
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].fillna("").tolist()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from telcolens.llm.graph import connected_components, smallest_connected
 from telcolens.llm.key_exchange import PACKED, pack_keys, unpack_keys
-from telcolens.llm.tables import broadcast_if_small, hand_over_few_texts, read_table, saved, shuffle_partitions
+from telcolens.llm.tables import broadcast_if_small, hand_over_few_texts, read_table, releasing, saved, shuffle_partitions
 from telcolens.llm.words import mix, shingle_sets
 
 FAMILY_CHUNK = 1000
@@ -67,6 +67,7 @@ def _signatures(words: int, percent: int, parts: int):
     Equal sets of a batch are linked here; only the first of them sends keys.
     """
 
+    @releasing
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in frames:
             for at in range(0, len(batch), 2**16):
@@ -222,6 +223,7 @@ def near_copy_components(documents: DataFrame, words: int = 5, percent: int = 80
     found = connected_components(met)
     families = found.union(found.select("component", "component").distinct()).toDF("doc_id", "family")
 
+    @releasing
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = list(shingle_sets(_utf8(frame["text"]), words))

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolens.llm.tables import hand_over_few_texts, read_table, saved
-from telcolens.llm.tokens import encoder
+from telcolens.llm.tables import hand_over_few_texts, read_table, releasing, saved
+from telcolens.llm.tokens import WordEncoder
 from telcolens.operators.ranking import global_row_numbers
 
 SEQUENCE_TOKENS = 2048
@@ -145,8 +145,9 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
 
 
 def _pieces(definition: str, capacity: int):
+    @releasing
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition).encode
+        encode = WordEncoder(definition).encode
         for frame in frames:
             texts = frame["text"].fillna("").to_numpy()
             ends = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE

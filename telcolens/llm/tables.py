@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,18 @@ def hand_over_few_texts(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_TEXTS))
 
 
+def releasing(task: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """`task` for `mapInPandas`, after which the Python worker gives unused memory back; workers live on between stages."""
+
+    @wraps(task)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from task(frames)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,9 +1,8 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker."""
+"""Token ids of whole texts, with each distinct word encoded once per task."""
 
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 
@@ -71,8 +70,3 @@ class WordEncoder:
         self._learn({w for words in split for w in words} - self.known.keys())
         get = self.known.__getitem__
         return [b"".join(map(get, words)) for words in split]
-
-
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from telcolens.operators.dedup import distinct_by_key
 from telcolens.operators.ranking import row_number_within
 from telcolens.plans.context import JobContext
+from telcolens.plans.ltv import CORPORATE_MEMBER_ID
+
+
+def named_contacts(ctx: JobContext, advice: DataFrame) -> DataFrame:
+    """Each contact once, with its category and promotion names."""
+    categories = ctx.dimension("consult_categories").select("category_id", F.col("category_name").alias("category"))
+    return (
+        distinct_by_key(advice, "advice_id")
+        .join(categories, "category_id", "left")
+        .join(ctx.dimension("promotions"), "promotion_id", "left")
+    )
 
 
 def advice_timeline(ctx: JobContext) -> DataFrame:
@@ -17,10 +28,7 @@ def advice_timeline(ctx: JobContext) -> DataFrame:
     numbering is skew-safe (a member with a huge contact history is split over
     several tasks, see `row_number_within`).
     """
-    advice = distinct_by_key(ctx.table("advice"), "advice_id")
-    categories = ctx.dimension("consult_categories").select("category_id", F.col("category_name").alias("category"))
-    promotions = ctx.dimension("promotions")
-    named = advice.join(categories, "category_id", "left").join(promotions, "promotion_id", "left")
+    named = named_contacts(ctx, ctx.table("advice"))
     # Only (member, time, id) are sorted and checkpointed; the long notes join back on advice_id.
     numbered = row_number_within(
         named, "member_id", [F.col("created_at").desc(), F.col("advice_id").desc()], "seq",
@@ -40,14 +48,28 @@ def advice_timeline(ctx: JobContext) -> DataFrame:
 
 
 def member_timeline(ctx: JobContext, member_id: int) -> DataFrame:
-    """One member's timeline, newest first."""
-    return advice_timeline(ctx).where(F.col("member_id") == F.lit(member_id).cast("bigint")).orderBy("seq")
+    """One member's timeline, newest first; only that member's contacts are read from the files."""
+    own = ctx.table("advice").where(F.col("member_id") == F.lit(member_id).cast("bigint"))
+    newest_first = [F.col("created_at").desc(), F.col("advice_id").desc()]
+    return named_contacts(ctx, own).orderBy(*newest_first).select(
+        F.col("advice_id").alias("id"),
+        F.date_format("created_at", "yyyy-MM-dd").alias("date"),
+        "category",
+        "direction",
+        F.col("advice_content").alias("content"),
+        "promotion_name",
+        "satisfaction_score",
+    )
 
 
 def advice_timeline_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return advice_timeline(JobContext.open(spark, source_dir))
 
 
+def member_timeline_job(spark: SparkSession, source_dir: str, member_id: int = CORPORATE_MEMBER_ID) -> DataFrame:
+    return member_timeline(JobContext.open(spark, source_dir), member_id)
+
+
 # Reference SQL (DuckDB).
 ADVICE_TIMELINE_SQL = """
 SELECT a.advice_id AS id, a.member_id, strftime(a.created_at, '%Y-%m-%d') AS date, c.category_name AS category,

@@ -43,20 +43,27 @@ SIMILARITY_FEATURES = [
 NEIGHBOUR_SCHEMA = "member_id long, neighbour_id long, similarity double, rank int"
 
 
-def candidates(ctx: JobContext) -> DataFrame:
-    """Members with a region and latest usage, monetary and consultation rows, with raw features."""
-    usage = latest_per_member(ctx.table("feature_usage").select(
-        "member_id", "feature_base_date", "total_usage_amount", "usage_active_days_30d", "usage_peak_hour"
-    )).drop("feature_base_date")
-    monetary = latest_per_member(ctx.table("feature_monetary").select(
-        "member_id", "feature_base_date", "avg_monthly_bill"
-    )).drop("feature_base_date")
-    consult = latest_per_member(ctx.table("feature_consultation").select(
-        "member_id", "feature_base_date", "total_consult_count"
-    )).drop("feature_base_date")
+def candidates(ctx: JobContext, near: int | None = None) -> DataFrame:
+    """Members with a region and latest usage, monetary and consultation rows, with raw features.
+
+    With `near`, only members of that member's region; features of others are dropped before any aggregate.
+    """
     members = ctx.table("members").where(F.col("region").isNotNull()).select(
         "member_id", "region", "household_type", "birth_date"
     )
+    if near is not None:
+        own_region = members.where(F.col("member_id") == F.lit(near).cast("bigint")).select("region")
+        members = members.join(own_region, "region", "left_semi")
+
+    def latest(table: str, *columns: str) -> DataFrame:
+        rows = ctx.table(table).select("member_id", "feature_base_date", *columns)
+        if near is not None:
+            rows = rows.join(members.select("member_id"), "member_id", "left_semi")
+        return latest_per_member(rows).drop("feature_base_date")
+
+    usage = latest("feature_usage", "total_usage_amount", "usage_active_days_30d", "usage_peak_hour")
+    monetary = latest("feature_monetary", "avg_monthly_bill")
+    consult = latest("feature_consultation", "total_consult_count")
     joined = members.join(usage, "member_id").join(monetary, "member_id").join(consult, "member_id")
     age = F.coalesce(F.year(as_of_literal(ctx.as_of)) - F.year("birth_date"), F.lit(0))
     return joined.select(
@@ -134,21 +141,23 @@ def _own_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[f"_{c}" for c in df.columns]).toDF(*df.columns)
 
 
-def checkpointed_candidates(ctx: JobContext) -> DataFrame:
+def checkpointed_candidates(ctx: JobContext, near: int | None = None) -> DataFrame:
     """Candidates materialised once in the shared folder: region counts, pool, statistics,
     targets and pool copies all read them."""
     shared_dir(ctx.spark)
-    return candidates(ctx).checkpoint(eager=True)
+    return candidates(ctx, near).checkpoint(eager=True)
 
 
-def similar_members(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
-    cands = checkpointed_candidates(ctx)
+def similar_members(ctx: JobContext, size: int = POOL_SIZE, member_id: int | None = None) -> DataFrame:
+    """The most similar pool members of every candidate, or of one, for whom only its region is read."""
+    cands = checkpointed_candidates(ctx, member_id)
+    asked = cands if member_id is None else cands.where(F.col("member_id") == F.lit(member_id).cast("bigint"))
     # The pool is at most `size` rows per region; materialised once for its several readers.
     pool = region_pool(cands, size).checkpoint(eager=True)
     # Standardise with each region's pool statistics (one row per region, size-checked broadcast).
-    scaled_targets = standardise(cands, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
+    scaled_targets = standardise(asked, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
     scaled_pool = standardise(pool, SIMILARITY_FEATURES, by=["region"], fit_on=pool)
-    buckets = target_buckets(cands, TARGETS_PER_TASK)
+    buckets = target_buckets(asked, TARGETS_PER_TASK)
     targets = scaled_targets.join(buckets, "region").select(
         "region", F.pmod(F.xxhash64("member_id"), "buckets").cast("int").alias("bucket"), "member_id", "features"
     )
@@ -276,11 +285,26 @@ def similar_reco_top3(ctx: JobContext, votes: DataFrame | None = None, cfg: Rule
 
 
 def similar_member_recommendations(ctx: JobContext, member_id: int | None = None) -> DataFrame:
-    """Recommendations for every candidate member, or for one (then filtered early)."""
-    top = similar_reco_top3(ctx).withColumn("created_at", F.to_date(as_of_literal(ctx.as_of)))
-    if member_id is not None:
-        return top.where(F.col("member_id") == F.lit(member_id).cast("bigint"))
-    return ctx.refresh(SIMILAR_SNAPSHOT, top)
+    """Recommendations for every candidate member, stored as a snapshot, or for one, compared with its region only."""
+    votes = neighbour_votes(ctx, similar_members(ctx, member_id=member_id))
+    top = similar_reco_top3(ctx, votes).withColumn("created_at", F.to_date(as_of_literal(ctx.as_of)))
+    return ctx.refresh(SIMILAR_SNAPSHOT, top) if member_id is None else top
+
+
+def region_pool_stats(ctx: JobContext) -> DataFrame:
+    """Per region: candidates, pool size, share of all candidates, and the pool's means and deviations used for scaling."""
+    cands = checkpointed_candidates(ctx)
+    spread = [F.stddev_pop(F.col(c).cast("double")) for c in SIMILARITY_FEATURES]
+    pool = region_pool(cands).groupBy("region").agg(
+        F.count(F.lit(1)).alias("pool_size"),
+        F.array(*[F.avg(F.col(c).cast("double")) for c in SIMILARITY_FEATURES]).alias("means"),
+        F.array(*[F.when(s == 0, F.lit(1.0)).otherwise(s) for s in spread]).alias("stds"),
+    )
+    counts = cands.groupBy("region").agg(F.count(F.lit(1)).alias("candidates"))
+    share = F.col("candidates") / F.sum("candidates").over(Window.partitionBy())
+    return counts.withColumn("candidate_share", share).join(pool, "region").select(
+        "region", "candidates", "pool_size", "candidate_share", "means", "stds"
+    )
 
 
 # -- jobs taking (spark, source_dir)
@@ -309,6 +333,21 @@ def similar_member_recommendations_job(spark: SparkSession, source_dir: str) ->
     return similar_member_recommendations(JobContext.open(spark, source_dir))
 
 
+def region_pool_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return region_pool_stats(JobContext.open(spark, source_dir))
+
+
+def member_recommendation_job(spark: SparkSession, source_dir: str, member_id: int | None = None) -> DataFrame:
+    """Recommendations for one member, computed on request; by default the first member with votes."""
+    ctx = JobContext.open(spark, source_dir)
+    if member_id is None:
+        first = neighbour_votes(ctx).agg(F.min("member_id")).first()[0]
+        member_id = -1 if first is None else first
+    return similar_member_recommendations(ctx, member_id).select(
+        "member_id", "recommended_product", "price", "score", "reason", F.col("created_at").cast("string").alias("created_at"), "rank"
+    )
+
+
 # Reference SQL (DuckDB).
 REGION_POOL_SQL = """
 WITH c AS (

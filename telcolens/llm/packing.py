@@ -9,10 +9,11 @@ length, then look up their places in parallel.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -145,23 +146,32 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
 
 
 def _pieces(definition: str, capacity: int):
+    def rows(frame: pd.DataFrame, encode: Callable[[list[str]], list[bytes]]) -> pd.DataFrame:
+        texts = frame["text"].fillna("").to_numpy()
+        ends = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+        found = []
+        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+            for i, ids in zip(part, encode(list(texts[part]))):
+                ids += b"\0\0\0\0"
+                for at in range(0, len(ids), capacity * 4):
+                    piece = ids[at : at + capacity * 4]
+                    found.append((i, at // (capacity * 4), at // 4, len(piece) // 4, zlib.crc32(piece)))
+        out = pd.DataFrame(found, columns=["i", "piece", "start", "length", "ids_crc32"])
+        at = out.pop("i").to_numpy("int64")
+        out.insert(0, "doc_id", frame["doc_id"].to_numpy()[at])
+        out.insert(0, "row", frame["row"].to_numpy()[at])
+        return out
+
     @releasing
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = WordEncoder(definition).encode
         for frame in frames:
-            texts = frame["text"].fillna("").to_numpy()
-            ends = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
-            rows = []
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                for i, ids in zip(part, encode(list(texts[part]))):
-                    ids += b"\0\0\0\0"
-                    for at in range(0, len(ids), capacity * 4):
-                        piece = ids[at : at + capacity * 4]
-                        rows.append((i, at // (capacity * 4), at // 4, len(piece) // 4, zlib.crc32(piece)))
-            out = pd.DataFrame(rows, columns=["i", "piece", "start", "length", "ids_crc32"])
-            at = out.pop("i").to_numpy("int64")
-            out.insert(0, "doc_id", frame["doc_id"].to_numpy()[at])
-            out.insert(0, "row", frame["row"].to_numpy()[at])
+            # Looking for cycles among millions of words, which have none, takes a fifth of the time.
+            gc.disable()
+            try:
+                out = rows(frame, encode)
+            finally:
+                gc.enable()
             yield out
 
     return cut

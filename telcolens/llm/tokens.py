@@ -27,7 +27,7 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across white space, so a text's
     ids are its words' ids in a row. Words are kept in a bounded cache. Words
-    of letters, with or without closing stops and commas, go straight to the
+    of letters, with or without a closing stop or comma, go straight to the
     vocabulary's model; all others through the whole tokenizer.
     """
 
@@ -39,6 +39,7 @@ class WordEncoder:
         self.letters = _ByteLetters(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {"": b""}
+        self.closings = dict(zip(["", ".", ","], self._whole(["", ".", ","])))
 
     def _plain(self, word: str) -> bool:
         return word.isalpha() and (
@@ -46,21 +47,26 @@ class WordEncoder:
         )
 
     def _learn(self, words: set[str]) -> None:
-        known, packed, model, odd = self.known, self.packed, self.tokenizer.model, []
-        stems = {w: w.rstrip(".,") for w in words}
-        for part in {p for w, s in stems.items() for p in (s, w[len(s) :])} - known.keys():
-            if self._plain(part):
-                plain = part.lower()
-                if not plain.isascii():
-                    plain = plain.translate(self.letters)
-                known[part] = b"".join([packed[t.id] for t in model.tokenize(plain)])
-            else:
-                odd.append(part)
-        for part, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        for w, s in stems.items():
-            if w != s:
-                known[w] = known[s] + known[w[len(s) :]]
+        known, packed, letters, plain, tokenize = self.known, self.packed, self.letters, self._plain, self.tokenizer.model.tokenize
+        odd = []
+        for word in words:
+            stem = word.rstrip(".,")
+            closing = self.closings.get(word[len(stem) :])
+            if closing is None:
+                odd.append(word)
+                continue
+            if stem not in known:
+                if not plain(stem):
+                    odd.append(word)
+                    continue
+                low = stem.lower()
+                known[stem] = b"".join([packed[t.id] for t in tokenize(low if low.isascii() else low.translate(letters))])
+            if closing:
+                known[word] = known[stem] + closing
+        known.update(zip(odd, self._whole(odd)))
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""

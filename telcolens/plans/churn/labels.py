@@ -16,20 +16,21 @@ CHURN_WINDOW_DAYS = 60
 def churn_labels(base: DataFrame, main_plans: DataFrame, days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """y = 1 when any main-plan period ends in (base date, base date + days], else 0.
 
-    An equi-join on member_id with the interval as a residual condition, as a
-    semi-join: each member is marked once however many periods match.
+    One row per member and base date. A left join on member_id keeps only periods that end in
+    the window; counting them needs no further exchange, and `base` is read once.
     """
     b = base.select("member_id", "feature_base_date")
-    ends = main_plans.where(F.col("end_at").isNotNull()).select("member_id", "end_at")
+    ends = main_plans.where(F.col("end_at").isNotNull()).select(F.col("member_id").alias("_member"), "end_at")
     start = F.col("feature_base_date").cast("timestamp_ntz")
-    cond = (
-        (b.member_id == ends.member_id)
-        & (ends.end_at > start)
-        & (ends.end_at <= start + F.make_dt_interval(F.lit(days)))
+    in_window = (
+        (F.col("member_id") == F.col("_member"))
+        & (F.col("end_at") > start)
+        & (F.col("end_at") <= start + F.make_dt_interval(F.lit(days)))
     )
-    positives = b.join(ends, cond, "left_semi").select("member_id").withColumn("_hit", F.lit(1))
-    return b.join(positives, "member_id", "left").select(
-        "member_id", "feature_base_date", F.coalesce(F.col("_hit"), F.lit(0)).alias("y")
+    return (
+        b.join(ends, in_window, "left")
+        .groupBy("member_id", "feature_base_date")
+        .agg((F.count("end_at") > 0).cast("int").alias("y"))
     )
 
 

@@ -25,7 +25,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WRITTEN_EMAIL = (
     r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{2,64}+ ?[\[({] ?(?:at|@) ?[\])}] ?[a-z0-9-]{2,64}+"
     r"(?: ?(?:\.|[\[({] ?dot ?[\])}]) ?[a-z0-9-]{2,64}+){1,4}"

@@ -219,7 +219,7 @@ def test_rules_for_personal_data(spark, texts):
                     spans.append((m.start(), kind, m.end()))
         return sorted(spans)
 
-    odd = ["a@b.com_x@d.org é a@b.c@d.e", "1.2.3.4.5.6.7.8 001.2.3.4 1.2.3.256", "😀 me@x.io 4111-1111-1111-1111 +1 (017) 555-7713", "9" * 20_000]
+    odd = ["a@b.com_x@d.org é a@b.c@d.e", "1.2.3.4.5.6.7.8 001.2.3.4 1.2.3.256", "10.0.0.1 0.0.0.0 192.168.00.1 0.0.0.256", "😀 me@x.io 4111-1111-1111-1111 +1 (017) 555-7713", "9" * 20_000]
     cases = {**texts, **{-i - 1: t for i, t in enumerate(odd)}}
     rows = personal_data.find_personal_data(documents(spark, list(cases.items())), ["doc_id"]).collect()
     assert {r.doc_id: [(s.start, s.kind, s.end) for s in r.rule_spans] for r in rows} == {d: expected(t) for d, t in cases.items()}

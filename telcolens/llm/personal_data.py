@@ -2,9 +2,10 @@
 
 Rules find e-mail addresses, IP addresses, card and telephone numbers of a
 plain form. Generous generators then propose further spans, which may overlap.
-Boosted trees rate each by its format and by the words around it; they learn from the
-rules' own finds, without seeing what the rules test. A candidate is taken when
-it looks as sure as most confirmed finds of its kind do.
+Boosted trees rate the numbers among them by their format and by the words around them; they
+learn from the rules' own finds, without seeing what the rules test. A number is taken when
+it looks as sure as most confirmed finds of its kind do. An e-mail address written
+out, such as "name (at) example (dot) com", is taken for its form alone.
 
 All of it runs as column expressions and Spark ML, without Python workers.
 """
@@ -28,7 +29,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WRITTEN_EMAIL = (
     r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{2,64}+ ?[\[({] ?(?:at|@) ?[\])}] ?[a-z0-9-]{2,64}+"
-    r"(?: ?(?:\.|[\[({] ?dot ?[\])}]) ?[a-z0-9-]{2,64}+){1,4}"
+    # A full stop before a capitalised word ends a sentence.
+    r"(?: ?(?:\.(?! (?-i:[A-Z]))|[\[({] ?dot ?[\])}]) ?[a-z0-9-]{2,64}+){1,4}"
 )
 NUMBER = r"(?<![0-9])\(?[0-9](?:[ ().-]{0,3}[0-9]){6,18}(?![0-9])"
 CUES = {
@@ -141,28 +143,27 @@ def _features(candidates: DataFrame) -> DataFrame:
 
 
 def sure_candidates(candidates: DataFrame, training_spans: int = TRAINING_SPANS, sure_share: float = SURE_SHARE) -> DataFrame:
-    """Unconfirmed candidates that the trees rate as high as `sure_share` of the confirmed ones of their kind.
+    """Unconfirmed candidates that are taken: all written e-mails, and numbers that the trees rate high enough.
 
-    The trees are fitted on about `training_spans` candidates, chosen by hash, and the
-    thresholds come from as many others. Without confirmed and unconfirmed examples nothing is added.
+    That is as high as `sure_share` of all confirmed ones of their kind, and at least 0.5. The trees are
+    fitted on at most about `training_spans` numbers: the same count of each kind, confirmed and
+    not, chosen by hash and weighed so that each group counts by its size. Without
+    confirmed and unconfirmed examples no number is added.
     """
-    rated = _features(candidates)
-    counts = {r["confirmed"]: r["count"] for r in rated.groupBy("confirmed").count().collect()}
-    empty = rated.where(F.lit(False)).select("row", "start", "kind", "end")
-    if len(counts) < 2:
-        return empty
-    place = F.pmod(F.xxhash64("row", "start"), F.lit(1 << 20)) / float(1 << 20)
-    share = min(0.5, training_spans / sum(counts.values()))
-    training = rated.where(place < share).withColumn("label", F.col("confirmed").cast("double"))
-    if training.select("label").distinct().count() < 2:
-        return empty
-    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(training.coalesce(1))
-    scored = trees.transform(rated).select(
-        "row", "start", "kind", "end", "confirmed", vector_to_array("probability")[1].alias("score"), place.alias("place")
-    )
-    held_out = scored.where((F.col("place") >= share) & (F.col("place") < 2 * share) & F.col("confirmed"))
-    thresholds = held_out.groupBy("kind").agg(F.percentile("score", F.lit(1 - sure_share)).alias("threshold"))
-    taken = scored.where(~F.col("confirmed")).join(F.broadcast(thresholds), "kind").where("score >= greatest(threshold, 0.5)")
+    email = F.col("kind") == KINDS.index("email")
+    taken = candidates.where(email & ~F.col("confirmed")).select("row", "start", "kind", "end", F.lit(1.0).alias("score"))
+    rated = _features(candidates.where(~email))
+    counts = {(r["kind"], r["confirmed"]): r["count"] for r in rated.groupBy("kind", "confirmed").count().collect()}
+    if len({confirmed for _, confirmed in counts}) == 2:
+        shares = [(*group, min(1.0, training_spans / len(counts) / n)) for group, n in counts.items()]
+        share = F.coalesce(*[F.when((F.col("kind") == k) & (F.col("confirmed") == c), F.lit(s)) for k, c, s in shares])
+        place = F.pmod(F.xxhash64("row", "start"), F.lit(1 << 20)) / float(1 << 20)
+        training = rated.where(place < share).withColumns({"label": F.col("confirmed").cast("double"), "weight": 1 / share})
+        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight").fit(training.coalesce(1))
+        scored = trees.transform(rated).select("row", "start", "kind", "end", "confirmed", vector_to_array("probability")[1].alias("score"))
+        thresholds = scored.where("confirmed").groupBy("kind").agg(F.percentile("score", F.lit(1 - sure_share)).alias("threshold"))
+        sure = scored.where("NOT confirmed").join(F.broadcast(thresholds), "kind", "left").where("score >= greatest(threshold, 0.5)")
+        taken = taken.union(sure.select(taken.columns))
     # Where candidates overlap, the first and surest stays.
     earlier = Window.partitionBy("row").orderBy("start", F.col("score").desc(), "kind").rowsBetween(Window.unboundedPreceding, -1)
     return taken.withColumn("covered", F.max("end").over(earlier)).where("covered IS NULL OR covered <= start").select(

@@ -231,6 +231,21 @@ def test_redaction_replaces_spans_only(spark):
     assert {r.doc_id: r.text for r in rows} == {1: "é mail [EMAIL], now", 2: None, 3: "no data"}
 
 
+def test_written_emails_and_rare_kinds_are_added(spark):
+    """Addresses and numbers are made up for the test."""
+    written = ["ann (at) example (dot) com", "bob[at]mail.example.org"]
+    rows = [(i, f"write to {w} now") for i, w in enumerate(written)] + [(2, "see you (at) noon. Then we go")]
+    alone = personal_data.redact_documents(documents(spark, rows)).collect()
+    expected = {0: "write to [EMAIL] now", 1: "write to [EMAIL] now", 2: rows[2][1]}
+    assert {r.doc_id: r.text for r in alone} == expected
+    # Three confirmed phones among many more order numbers than the trees learn from.
+    orders = [(i, f"order {10**9 + i * 7919}") for i in range(10, 3000)]
+    phones = [(i, f"call +1 (017) 555-77{i % 100}") for i in range(3010, 3013)] + [(3020, "call 1 (017) 555-7720")]
+    found = personal_data.find_personal_data(documents(spark, rows + orders + phones), ["doc_id"])
+    candidates = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.kind").collect()
+    assert {tuple(c) for c in candidates} == {(0, 0), (1, 0), *((i, 3) for i, _ in phones)}
+
+
 def test_exact_top_products(spark):
     draw = np.random.default_rng(5)
     vectors = {i: (draw.normal(size=6) * draw.exponential()).round(2).tolist() for i in range(300)}

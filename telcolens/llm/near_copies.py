@@ -1,12 +1,16 @@
 """Near copies by Jaccard similarity of word shingles: a parity-sketch join.
 
 Two sets with similarity t or more differ in few elements compared with their
-sizes. Each document deals its shingles into one block more than the greatest
-difference its size allows, so near copies agree in at least one whole block. A
+sizes. Each document deals its shingles into more blocks than the greatest
+difference d its size allows, so near copies agree in at least one whole block. A
 block is known by the parity (XOR) of its shingles' hashes, and documents with an
 equal block in the same size band become a family. Block counts depend on
 the band alone; a document takes part in its own band and the one below.
 
+The blocks in which near copies agree may all be empty, but only if neither has more than d
+filled ones. Such documents also meet by their d + 1 smallest shingles, of which
+near copies share at least one.
+
 Inside a family, each set is folded into a parity sketch: every shingle flips
 one bit. The Hamming distance of two sketches is at most the number of elements
 in which the sets differ, so pairs with a greater distance than the similarity
@@ -37,27 +41,37 @@ def _utf8(texts: pd.Series) -> list[bytes]:
     return [t.encode() if isinstance(t, str) else b"" for t in texts]
 
 
-def band_blocks(size: int, percent: int) -> list[tuple[int, int]]:
-    """(band, number of blocks) in which a set of `size` elements takes part.
+def band_blocks(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(band, greatest difference, number of blocks) for the bands in which a set of `size` elements takes part.
 
     Bands grow by 100 / percent, so similar sets lie in one band or in two
     neighbouring ones. Band b holds the sets of bands b and b + 1 and allows for
     the greatest difference between two similar sets of which one lies in band b.
+    Beyond one block more than that, there are as many as are likely to stay empty.
     """
     ratio = 100 / percent
     own = math.floor(math.log(size) / math.log(ratio) + 1e-9)
-    return [(b, math.floor((ratio - 1) * ratio ** (b + 1) + 1e-6) + 1) for b in (own - 1, own)]
+    bands = []
+    for band in (own - 1, own):
+        most = (ratio - 1) * ratio ** (band + 1)
+        difference = math.floor(most + 1e-6)
+        empty = (difference + 1) * math.exp(-ratio ** (band + 1) / (difference + 1))
+        bands.append((band, difference, difference + 1 + round(empty + 2 * math.sqrt(empty))))
+    return bands
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One 64-bit key for each block of a set, in both of its bands."""
+    """64-bit keys of a sorted set in both of its bands, at least one of which each similar set has too."""
     keys = []
-    for band, blocks in band_blocks(len(shingles), percent):
+    for band, difference, blocks in band_blocks(len(shingles), percent):
         parity = np.zeros(blocks, "u8")
         block = (shingles >> np.uint64(32)) % np.uint64(blocks)
         np.bitwise_xor.at(parity, block.astype("i8"), mix(shingles))
         filled = np.flatnonzero(np.bincount(block.astype("i8"), minlength=blocks))
         keys.append(mix(parity[filled] + np.uint64((band + 2) * 2**40) + filled.astype("u8")))
+        # Two similar sets also differ by no more than their own sizes allow.
+        if len(filled) <= min(difference, (100 - percent) * len(shingles) // percent):
+            keys.append(mix(shingles[: difference + 1] + np.uint64((band + 2) * 2**40 + 2**39)))
     return np.concatenate(keys)
 
 

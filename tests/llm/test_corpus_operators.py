@@ -152,6 +152,18 @@ def test_near_copy_components(spark, texts, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {d: (len(s), root(d)) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_as_different_as_allowed_share_a_key(percent):
+    draw = np.random.default_rng(3)
+    for size in [*range(4, 40), 150]:
+        for _ in range(150):
+            union = draw.integers(0, 2**64, size, dtype="u8")
+            apart = size * (100 - percent) // 100
+            only_a = draw.integers(0, apart + 1)
+            a, b = np.sort(union[apart - only_a :]), np.sort(np.concatenate([union[: apart - only_a], union[apart:]]))
+            assert len(np.intersect1d(near_copies.block_keys(a, percent), near_copies.block_keys(b, percent)))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 80), (80, 80)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

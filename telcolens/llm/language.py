@@ -229,7 +229,8 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     """`documents` without those in no language: null texts and texts without letters."""
     names = {c: c if c == "text" else f"document_{c}" for c in documents.columns}
     judged = identify_languages(documents.withColumnsRenamed(names), learn_languages(documents))
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*[F.col(new).alias(old) for old, new in names.items()])
+    # Where no language was learned, texts with letters are in no known language, but they are in one.
+    return judged.where((F.col("lang_pred") != UNKNOWN) | F.rlike("text", F.lit(r"\p{L}"))).select(*[F.col(new).alias(old) for old, new in names.items()])
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

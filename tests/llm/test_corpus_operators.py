@@ -126,6 +126,12 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, sf001):
     assert found["lang_pred"].tolist()[1:] == ["und", "und"]
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "слово", None)]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_near_copy_components(spark, texts, words, percent):
     sets = {}

@@ -183,6 +183,24 @@ def test_planted_benchmark_items_are_found(spark, sf001, texts):
     assert expected and expected <= found and len(found - expected) <= 2
 
 
+def test_short_and_reworded_items_are_found(spark, texts):
+    """Items are made up from passages: 8 to 10 words as they are, or longer ones with a fifth of the words replaced."""
+    draw = np.random.default_rng(2)
+    sources = [d for d, t in sorted(texts.items()) if 80 <= len(t.split()) <= 400][:80]
+    items = []
+    for i, d in enumerate(sources):
+        words = texts[d].split()
+        size = int(draw.integers(8, 11) if i % 2 else draw.integers(20, 50))
+        start = int(draw.integers(0, len(words) - size))
+        passage = words[start : start + size]
+        for k in draw.permutation(size)[: 0 if i % 2 else size // 5]:
+            passage[k] = f"other{k}"
+        items.append((i, " ".join(passage)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_contamination(documents(spark, list(texts.items())), benchmark).collect()}
+    assert np.mean([(d, i) in found for i, d in enumerate(sources)]) >= 0.97
+
+
 @given(st.lists(st.integers(0, 4), max_size=30), st.lists(st.integers(0, 4), max_size=30))
 def test_common_subsequence(a, b):
     table = np.zeros((len(a) + 1, len(b) + 1), int)

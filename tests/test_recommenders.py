@@ -47,7 +47,7 @@ def test_rule_scores_against_brute_force(spark, sf001):
         for p in cat:
             name = p.product_name or ""
             c = cents[p.product_id]
-            excluded = name == m.current_product_name or (p.product_category == "BASE" and m.current_limit > p.limit_mb)
+            excluded = name == m.current_product_name or m.current_limit > p.limit_mb
             age_fit = False
             for word, lo, hi in cfg.age_bands:
                 if word in name:
@@ -66,7 +66,7 @@ def test_rule_scores_against_brute_force(spark, sf001):
             stressed = m.current_limit > 0 and m.total_usage_amount / m.current_limit > 0.9
             if stressed and price is not None and bill < price <= bill + 20000:
                 score += 25
-            if m.household_type >= 3 and any(k in name for k in cfg.family_keywords):
+            if m.household_type >= 3 and "Family" in name:
                 score += 20
             if age_fit:
                 score += 20
@@ -99,6 +99,16 @@ def test_top3_rules(spark, sf001):
         assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
 
 
+def test_stored_recommendations(spark, sf001):
+    """The whole snapshot against SQL, and one member's rows read back from it."""
+    stored = rules.all_member_recommendations_job(spark, sf001)
+    assert_same(stored.drop("reason"), sf001, rules.RECOMMENDATIONS_SQL, key=["member_id", "rank"], rel=1e-7)
+    first = stored.agg(F.min("member_id")).first()[0]
+    looked_up = rules.recommendation_lookup_job(spark, sf001)
+    assert looked_up.collect() == stored.where(F.col("member_id") == first).select(looked_up.columns).collect()
+    assert rules.recommendation_lookup_job(spark, sf001, -1).isEmpty()
+
+
 def test_region_pool(spark, sf001):
     assert_same(similar.region_pool_job(spark, sf001), sf001, similar.REGION_POOL_SQL, key=["member_id"])
 
@@ -172,7 +182,7 @@ def test_votes_and_similar_top3(spark, sf001):
             if word in name and lo <= info[m].age <= hi:
                 score += 20
                 break
-        if info[m].household_type >= 3 and any(k in name for k in cfg.family_keywords):
+        if info[m].household_type >= 3 and "Family" in name:
             score += 15
         best.setdefault(m, []).append((-score, p))
     got = {}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcolens.functions.numeric import safe_ratio
+from telcolens.operators.intervals import any_within
 from telcolens.plans.churn.features import CHURN_BASE_SQL, churn_base
 from telcolens.plans.context import JobContext
 from telcolens.plans.subscriptions import BASE_SUBSCRIPTIONS_SQL, base_subscriptions
@@ -16,22 +17,10 @@ CHURN_WINDOW_DAYS = 60
 def churn_labels(base: DataFrame, main_plans: DataFrame, days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """y = 1 when any main-plan period ends in (base date, base date + days], else 0.
 
-    One row per member and base date. A left join on member_id keeps only periods that end in
-    the window; counting them needs no further exchange, and `base` is read once.
+    One row per member and base date.
     """
-    b = base.select("member_id", "feature_base_date")
-    ends = main_plans.where(F.col("end_at").isNotNull()).select(F.col("member_id").alias("_member"), "end_at")
-    start = F.col("feature_base_date").cast("timestamp_ntz")
-    in_window = (
-        (F.col("member_id") == F.col("_member"))
-        & (F.col("end_at") > start)
-        & (F.col("end_at") <= start + F.make_dt_interval(F.lit(days)))
-    )
-    return (
-        b.join(ends, in_window, "left")
-        .groupBy("member_id", "feature_base_date")
-        .agg((F.count("end_at") > 0).cast("int").alias("y"))
-    )
+    labelled = any_within(base.select("member_id", "feature_base_date"), main_plans, "member_id", "feature_base_date", "end_at", days)
+    return labelled.select("member_id", "feature_base_date", F.col("found").cast("int").alias("y"))
 
 
 def label_distribution(labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telcolens.functions.numeric import round_half_even, safe_ratio
 from telcolens.operators.dedup import distinct_by_key
+from telcolens.operators.intervals import any_within
 from telcolens.plans.context import JobContext
 from telcolens.plans.subscriptions import BASE_SUBSCRIPTIONS_SQL, CANCELED, base_subscriptions
 
@@ -19,27 +20,16 @@ def promotion_churn(ctx: JobContext, days: int = WINDOW_DAYS) -> DataFrame:
     Contacts without an offer form the row with a null promotion, for comparison.
     """
     contacts = distinct_by_key(ctx.table("advice").select("advice_id", "member_id", "promotion_id", "created_at"), "advice_id")
-    ends = base_subscriptions(ctx).where((F.col("subscription_status") == CANCELED) & F.col("end_at").isNotNull()).select(
-        F.col("member_id").alias("holder"), "end_at"
+    ends = base_subscriptions(ctx).where(F.col("subscription_status") == CANCELED)
+    followed = any_within(contacts, ends, "member_id", "created_at", "end_at", days, "lost")
+    offers = followed.groupBy("promotion_id").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_distinct("member_id").alias("members"), F.count_if("lost").alias("churned")
     )
-    soon = (
-        (F.col("holder") == F.col("member_id"))
-        & (F.col("end_at") > F.col("created_at"))
-        & (F.col("end_at") <= F.col("created_at") + F.make_dt_interval(F.lit(days)))
-    )
-    lost = contacts.join(ends, soon, "left_semi").groupBy(F.col("promotion_id").alias("lost_after")).agg(
-        F.count(F.lit(1)).alias("lost")
-    )
-    offers = contacts.groupBy("promotion_id").agg(
-        F.count(F.lit(1)).alias("contacts"), F.count_distinct("member_id").alias("members")
-    )
-    churned = F.coalesce(F.col("lost"), F.lit(0)).cast("bigint")
     return (
-        offers.join(lost, F.col("promotion_id").eqNullSafe(F.col("lost_after")), "left")
-        .join(ctx.dimension("promotions"), "promotion_id", "left")
+        offers.join(ctx.dimension("promotions"), "promotion_id", "left")
         .select(
-            "promotion_id", "promotion_name", "contacts", "members", churned.alias("churned"),
-            round_half_even(safe_ratio(churned, F.col("contacts")), 4).alias("churn_rate"),
+            "promotion_id", "promotion_name", "contacts", "members", "churned",
+            round_half_even(safe_ratio(F.col("churned"), F.col("contacts")), 4).alias("churn_rate"),
         )
     )
 

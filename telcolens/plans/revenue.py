@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telcolens.operators.intervals import latest_covering
 from telcolens.plans.context import JobContext
 from telcolens.plans.ltv import current_invoices
 from telcolens.plans.subscriptions import BASE_SUBSCRIPTIONS_SQL, base_subscriptions
@@ -15,20 +16,10 @@ def plan_arpu(ctx: JobContext) -> DataFrame:
 
     A bill belongs to the plan in force when it was made: of several, the one
     started last. Bills of members without a plan form a row with a null plan.
-    Bills are summed per member, month and plan before anything else is joined,
-    so an account with very many bills weighs no more than others from there on.
     """
-    bills = current_invoices(ctx).where(F.col("billed_amount").isNotNull())
-    plans = base_subscriptions(ctx).select(
-        F.col("member_id").alias("holder"), "started_at", "end_at", "subscription_id", "product_id"
-    )
-    in_force = (
-        (F.col("holder") == F.col("member_id"))
-        & (F.col("started_at") <= F.col("created_at"))
-        & (F.col("end_at").isNull() | (F.col("end_at") > F.col("created_at")))
-    )
-    placed = bills.join(plans, in_force, "left").groupBy("invoice_id", "member_id", "created_at", "billed_amount").agg(
-        F.max(F.struct("started_at", "subscription_id", "product_id")).alias("plan")
+    bills = current_invoices(ctx).where(F.col("billed_amount").isNotNull()).select("invoice_id", "member_id", "created_at", "billed_amount")
+    placed = latest_covering(
+        bills, base_subscriptions(ctx), "member_id", "created_at", "started_at", "end_at", "subscription_id", ["product_id"], "plan"
     )
     month = F.date_format("created_at", "yyyyMM").alias("month")
     per_member = placed.groupBy("member_id", month, F.col("plan.product_id").alias("product_id")).agg(

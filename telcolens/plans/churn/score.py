@@ -71,7 +71,7 @@ def score_members(ctx: JobContext, features: DataFrame | None = None) -> DataFra
 
 def refresh_predictions(ctx: JobContext, grades: DataFrame) -> DataFrame:
     """Replace the prediction and summary snapshots; returns the prediction snapshot."""
-    predictions = ctx.refresh(PREDICTION_SNAPSHOT, grades)
+    predictions = ctx.refresh(PREDICTION_SNAPSHOT, grades, key="member_id")
     ctx.refresh(SUMMARY_SNAPSHOT, risk_summary(predictions))
     return predictions
 

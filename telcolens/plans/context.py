@@ -37,9 +37,12 @@ class JobContext:
             self._dims[name] = bounded_broadcast(self.sources.table(name))
         return self._dims[name]
 
-    def refresh(self, name: str, result: DataFrame, keep_if_empty: bool = True) -> DataFrame:
-        """Replace snapshot `name` with `result` and return the snapshot; an empty result replaces only if told to."""
-        self.store.publish(name, result, keep_if_empty)
+    def refresh(self, name: str, result: DataFrame, keep_if_empty: bool = True, key: str | None = None) -> DataFrame:
+        """Replace snapshot `name` with `result` and return the snapshot; an empty result replaces only if told to.
+
+        `key` names the column by which single rows are looked up later.
+        """
+        self.store.publish(name, result, keep_if_empty, key)
         return self.store.read_or_empty(name, result.schema)
 
     def at(self, as_of: str) -> "JobContext":

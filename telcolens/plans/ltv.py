@@ -67,7 +67,7 @@ def ltv(ctx: JobContext) -> DataFrame:
 
 def refresh_ltv(ctx: JobContext) -> DataFrame:
     """Replace the LTV snapshot (kept as is when the result is empty) and return it."""
-    return ctx.refresh(LTV_SNAPSHOT, ltv(ctx)).select(*LTV_COLUMNS)
+    return ctx.refresh(LTV_SNAPSHOT, ltv(ctx), key="member_id").select(*LTV_COLUMNS)
 
 
 def read_ltv_snapshot(ctx: JobContext) -> DataFrame:

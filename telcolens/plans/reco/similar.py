@@ -288,7 +288,7 @@ def similar_member_recommendations(ctx: JobContext, member_id: int | None = None
     """Recommendations for every candidate member, stored as a snapshot, or for one, compared with its region only."""
     votes = neighbour_votes(ctx, similar_members(ctx, member_id=member_id))
     top = similar_reco_top3(ctx, votes).withColumn("created_at", F.to_date(as_of_literal(ctx.as_of)))
-    return ctx.refresh(SIMILAR_SNAPSHOT, top) if member_id is None else top
+    return ctx.refresh(SIMILAR_SNAPSHOT, top, key="member_id") if member_id is None else top
 
 
 def region_pool_stats(ctx: JobContext) -> DataFrame:

@@ -25,6 +25,19 @@ COMMITS = "_commits"
 RUN_PARTITION = "run_id"
 
 
+# A lookup of one key reads at most this much of a file.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
+def key_lookup_options(key: str) -> dict[str, str]:
+    """Parquet options for files in which single keys are looked up: small row groups, and a bloom filter that rules out absent keys."""
+    return {
+        "parquet.block.size": str(ROW_GROUP_BYTES),
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+
+
 class SnapshotMissing(FileNotFoundError):
     """No committed version of a snapshot table exists yet."""
 
@@ -53,6 +66,9 @@ class SnapshotStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return self._path(path).getFileSystem(conf)
 
+    def subfolders(self, path: str) -> list[str]:
+        return [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path)) if status.isDirectory()]
+
     def _committed_versions(self, name: str) -> list[str]:
         commits = f"{self.root}/{name}/{COMMITS}"
         fs = self._fs(commits)
@@ -68,17 +84,20 @@ class SnapshotStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def publish(self, name: str, df: DataFrame, keep_if_empty: bool = True) -> bool:
+    def publish(self, name: str, df: DataFrame, keep_if_empty: bool = True, key: str | None = None) -> bool:
         """Write `df` as the new current version of `name`.
 
         When `df` is empty, the previous snapshot stays and the result is False;
         with `keep_if_empty=False` the empty result replaces it.
         The result is computed once: it is written, then the written files are
-        probed for a first row.
+        probed for a first row. With `key`, rows are sorted by it over all
+        files, so that a lookup of one key skips nearly all of them.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(target)
+        if key:
+            df = df.repartitionByRange(key).sortWithinPartitions(key)
+        df.write.mode("errorifexists").options(**(key_lookup_options(key) if key else {})).parquet(target)
         if keep_if_empty and self.spark.read.parquet(target).isEmpty():
             # The folder was created by this call; nothing else refers to it.
             self._fs(target).delete(self._path(target), True)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from telcolens.plans import customer
 from telcolens.plans.context import JobContext
@@ -33,23 +34,45 @@ def replay(spark, sf001, folder, batches, run):
     return results
 
 
-def rows(ctx, name):
-    return sorted(map(str, ctx.store.read(name).collect()))
+def rows(table):
+    return sorted(map(str, table.read().collect()))
 
 
 def test_moved_invoice_leaves_its_former_owner(spark, sf001, tmp_path, members):
     a, b = members
     split, whole = replay(spark, sf001, tmp_path, [[(1, a, 50, 1), (2, b, 10, 1)], [(1, b, 50, 2)]], invoices.ltv_batch)
-    assert rows(split, invoices.STREAM_LTV) == rows(whole, invoices.STREAM_LTV)
-    assert [r.member_id for r in split.store.read(invoices.STREAM_LTV).collect()] == [b]
+    assert rows(invoices.ltv_table(split)) == rows(invoices.ltv_table(whole))
+    assert [r.member_id for r in invoices.ltv_table(split).read().collect()] == [b]
 
 
 @pytest.mark.parametrize("first, second", [(None, 20), (20, None)])
 def test_last_row_can_leave_either_table(spark, sf001, tmp_path, members, first, second):
     batches = [[(1, members[0], first, 1)], [(1, members[0], second, 2)]]
     split, whole = replay(spark, sf001, tmp_path, batches, invoices.upsert_batch)
-    for table in (invoices.CURRENT_INVOICES, invoices.QUARANTINE):
-        assert rows(split, table) == rows(whole, table)
+    for table in (invoices.current_table, invoices.quarantine_table):
+        assert rows(table(split)) == rows(table(whole))
+
+
+def test_a_batch_rewrites_its_own_buckets_only(spark, sf001, tmp_path, members):
+    ctx = replay(spark, sf001, tmp_path, [[(n, members[0], 5, 1) for n in range(300)], [(7, members[0], 9, 2)]], invoices.upsert_batch)[0]
+    table = invoices.current_table(ctx)
+    before = table.folders()
+    assert len(before) == table.buckets
+    again = ctx.spark.createDataFrame(table.lookup(7).collect(), INVOICES)
+    invoices.upsert_batch(ctx, again, 2)
+    after = table.folders()
+    assert {b for b in before if before[b] != after[b]} == set(table.buckets_of(again))
+    assert table.read().count() == 300 and table.lookup(7).first()["billed_amount"] == 9
+
+
+def test_invoices_leave_quarantine_when_their_member_appears(spark, sf001, tmp_path, members):
+    ctx = replay(spark, sf001, tmp_path, [[(1, -5, 10, 1)]], invoices.upsert_batch)[0]
+    assert invoices.quarantine_table(ctx).read().count() == 1
+    everyone = ctx.table("members")
+    late = everyone.limit(1).withColumn("member_id", F.lit(-5).cast("long"))
+    ctx.sources._frames["members"] = everyone.unionByName(late)
+    invoices.upsert_batch(ctx, spark.createDataFrame([], INVOICES), 1)
+    assert invoices.quarantine_table(ctx).read().isEmpty() and invoices.current_table(ctx).read().count() == 1
 
 
 def test_analysis_of_another_run_is_not_reused(spark, sf001, tmp_path):

@@ -22,7 +22,7 @@ from telcolens.operators.ranking import global_row_numbers
 from telcolens.plans.context import JobContext
 
 CONVERSION_SNAPSHOT = "conversion_snapshot"
-PLAN_CHURN_SNAPSHOT = "plan_churn_snapshot"
+PLAN_CHURN_SNAPSHOT = "churn_snapshot"
 REASON_SNAPSHOT = "reason_snapshot"
 
 CANCELED = "CANCELED"

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from telcolens.plans import refresh
+from telcolens.plans import ltv, refresh, subscriptions
 from telcolens.plans.churn.score import ModelMissing, score_members
 from telcolens.plans.context import JobContext
 from telcolens.sources.snapshots import SnapshotStore
+from tests.sql_compare import run_sql
 
 
 def test_full_refresh_and_report(spark, sf001):
@@ -19,6 +20,10 @@ def test_full_refresh_and_report(spark, sf001):
         "churn_model", "churn_prediction", "customer_analysis", "regional_sales",
     ]
     assert all(r.status == "ok" for r in steps.values())
+    stored = {r.table_name: r.rows for r in refresh.stored_rows(ctx).collect()}
+    members = len(run_sql(sf001, ltv.LTV_SNAPSHOT_SQL))
+    assert len(stored) == 9 and stored["ltv_snapshot"] == stored["analysis"] == members
+    assert stored["churn_snapshot"] == len(run_sql(sf001, subscriptions.PLAN_CHURN_SQL)) and stored["churn_prediction_summary_snapshot"] == 3
     report = {r.sheet: r for r in refresh.export_report(ctx).collect()}
     assert set(report) == {"kpi_summary", "customer_detail", "cohort", "region", "ltv", "plan_churn"}
     assert report["kpi_summary"].rows == 1 and not report["customer_detail"].placeholder

@@ -52,13 +52,11 @@ class WordEncoder:
         for word in words:
             stem = word.rstrip(".,")
             closing = self.closings.get(word[len(stem) :])
-            if closing is None:
+            # Only letters are sure not to merge with a stop behind them, "yes)" for one may.
+            if closing is None or not plain(stem):
                 odd.append(word)
                 continue
             if stem not in known:
-                if not plain(stem):
-                    odd.append(word)
-                    continue
                 low = stem.lower()
                 known[stem] = b"".join([packed[t.id] for t in tokenize(low if low.isascii() else low.translate(letters))])
             if closing:

@@ -65,29 +65,45 @@ def _reachable(counts: dict[int, int], lengths: list[int], room: int) -> list[in
     return out[::-1]
 
 
-def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """(waste, content) for the sums that leave at most `waste` of `room`, fullest first.
+def _dominated(content: list[tuple[int, int]], left: dict[int, int], unused: int) -> bool:
+    """Could one piece that is left take the place of smaller pieces of this content?
 
-    Of all contents with one sum only that with the largest pieces is given:
-    it dominates the others, which could take its place with no gain.
+    Whatever the smaller ones are needed for later, the larger one would have to go there, so the exchange never costs a sequence.
+    """
+    taken = dict(content)
+    sums, smaller = 1, sorted(content)
+    at = 0
+    for length in sorted(n for n, c in left.items() if c > taken.get(n, 0)):
+        while at < len(smaller) and smaller[at][0] < length:
+            for _ in range(smaller[at][1]):
+                sums |= sums << smaller[at][0]
+            at += 1
+        lowest = max(1, length - unused)
+        if sums >> lowest & ((1 << (length - lowest + 1)) - 1):
+            return True
+    return False
+
+
+def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, list[tuple[int, int]] | None]]:
+    """(waste, content) for all undominated contents that leave at most `waste` of `room`, fullest and largest pieces first.
+
+    A dominated content comes as None, so that the caller can count and end a long search.
     """
     lengths = sorted((n for n, c in counts.items() if c and n <= room), reverse=True)
     sums = _reachable(counts, lengths, room)
     for unused in range(min(waste, room) + 1):
-        total = room - unused
-        if not sums[0] >> total & 1:
-            continue
-        content = []
-        for i, length in enumerate(lengths):
-            taken = min(counts[length], total // length)
-            while not sums[i + 1] >> (total - taken * length) & 1:
-                taken -= 1
-            if taken:
-                content.append((length, taken))
-                total -= taken * length
+        open_parts = [(0, room - unused, ())] if sums[0] >> (room - unused) & 1 else []
+        while open_parts:
+            i, total, content = open_parts.pop()
             if not total:
-                break
-        yield unused, content
+                yield unused, None if _dominated(list(content), counts, unused) else list(content)
+                continue
+            while lengths[i] > total:
+                i += 1
+            for taken in range(min(counts[lengths[i]], total // lengths[i]) + 1):
+                rest = total - taken * lengths[i]
+                if sums[i + 1] >> rest & 1:
+                    open_parts.append((i + 1, rest, (*content, (lengths[i], taken)) if taken else content))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NODES) -> Filling:
@@ -96,7 +112,8 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
     Best-fit decreasing gives the first solution. Then sequences are completed
     around the largest piece left, fullest filling first; a filling is used as often as
     the pieces allow. A branch is given up when its unused space shows that it cannot beat
-    the best solution so far. After `nodes` steps the best solution stands.
+    the best solution so far. Finding the fewest sequences takes exponential time at
+    worst, so after `nodes` steps the best solution stands.
     """
     counts = {n: c for n, c in counts.items() if c}
     total = sum(n * c for n, c in counts.items())
@@ -105,19 +122,16 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
     best_size = sum(n for n, _ in best)
     left, path, used, wasted = dict(counts), [], 0, 0
     branches: list = []
-    for _ in range(nodes):
-        if best_size <= fewest:
-            break
+    while nodes > 0 and best_size > fewest:
+        nodes -= 1
         spare = (best_size - 1) * capacity - total - wasted
         largest = max((n for n, c in left.items() if c), default=None)
         if largest is None:
             if used < best_size:
                 best, best_size = list(path), used
         elif spare >= 0:
-            left[largest] -= 1
-            options = fillings(left, capacity - largest, spare)
-            left[largest] += 1
-            branches.append((largest, options, len(path)))
+            others = {**left, largest: left[largest] - 1}
+            branches.append((largest, fillings(others, capacity - largest, spare), len(path)))
         while branches:
             largest, options, depth = branches[-1]
             while len(path) > depth:
@@ -127,10 +141,13 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
                 for a, b in content:
                     left[a] += n * b
             spare = (best_size - 1) * capacity - total - wasted
-            unused, content = next(options, (None, None))
-            if content is None or unused > spare:
+            unused, content = next(options, (spare + 1, None))
+            if unused > spare or nodes <= 0:
                 branches.pop()
                 continue
+            if content is None:
+                nodes -= 1
+                continue
             merged = defaultdict(int, content)
             merged[largest] += 1
             n = min(left[a] // b for a, b in merged.items())

@@ -241,6 +241,36 @@ def test_plans_use_each_piece_once_and_beat_best_fit(counts):
     assert sum(n for n, _ in plan) <= sum(n for n, _ in packing.best_fit(counts, 30))
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(2, 20), min_size=1, max_size=10))
+def test_small_plans_use_the_fewest_sequences(lengths):
+    """Compared with the best order of filling one sequence after the other, over all orders."""
+    best = {0: (1, 0)}
+    for chosen in range(1, 1 << len(lengths)):
+        options = []
+        for i, length in enumerate(lengths):
+            if chosen >> i & 1:
+                n, filled = best[chosen ^ 1 << i]
+                options.append((n, filled + length) if filled + length <= 30 else (n + 1, length))
+        best[chosen] = min(options)
+    plan = packing.plan_sequences(collections.Counter(lengths), 30)
+    assert sum(n for n, _ in plan) == best[(1 << len(lengths)) - 1][0]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.text("aeyxst().,!'é1 ", max_size=24), min_size=1, max_size=4), min_size=1, max_size=5))
+def test_ids_do_not_depend_on_earlier_texts(batches):
+    from telcolens.llm.tokens import WordEncoder
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        definition = f.read()
+    encoder, tokenizer = WordEncoder(definition), Tokenizer.from_str(definition)
+    for batch in [["(yes) no"], *batches, ["he said (yes)."]]:
+        expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in batch]
+        assert encoder.encode(batch) == expected
+
+
 def test_rules_for_personal_data(spark, texts):
     def luhn(digits):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0

@@ -1,54 +1,94 @@
-"""Exact quantiles with linear interpolation, computed without one giant buffer.
+"""Exact quantiles with linear interpolation, by distributed selection instead of a sort.
 
-`percentile()` keeps every value of a group in one aggregation buffer. Here
-all requested columns are unpivoted into (feature, value) rows, numbered once
-by a range-partitioned global sort, and only the two order statistics around
-each quantile position are picked out: position q * (n - 1) in 0-based order,
-interpolated linearly, as numpy and pandas do by default.
+The quantile lies at position q * (n - 1) of the sorted values, between two
+neighbours, as numpy and pandas define it by default. For all columns
+together, values are counted in equal parts of the range that still holds both neighbours,
+and the part in which they lie becomes the next range. Each pass reads the rows
+once and shuffles a few thousand counts; a billion different values take about four.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telcolens.operators.ranking import global_row_numbers
-
-
-def exact_quantiles(df: DataFrame, columns: list[str], q: float) -> DataFrame:
-    """One row per column name: (feature, n, quantile). Nulls are ignored; quantile null when n = 0."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
-    long = df.select(F.explode(pairs).alias("p")).select("p.feature", "p.value").where(F.col("value").isNotNull())
-    # The random last key only splits long runs of equal values over several
-    # ranges; which of two equal values comes first cannot change a quantile.
-    numbered, _ = global_row_numbers(
-        long, {"_g": [F.col("feature").asc(), F.col("value").asc(), F.rand(42).asc()]}
-    )
-    # One row per feature: first global position and count (combined map-side).
-    spans = numbered.groupBy("feature").agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("n"))
-    pos = F.lit(q) * (F.col("n") - 1)
-    spans = spans.select(
-        "feature",
-        "n",
-        "_start",
-        F.floor(pos).cast("long").alias("_lo"),
-        F.ceil(pos).cast("long").alias("_hi"),
-        (pos - F.floor(pos)).alias("_frac"),
-    )
-    # At most one row per requested column: a broadcast of known size.
-    picked = numbered.join(F.broadcast(spans), "feature").where(
-        (F.col("_g") - F.col("_start") == F.col("_lo")) | (F.col("_g") - F.col("_start") == F.col("_hi"))
-    )
-    values = picked.groupBy("feature", "n", "_frac").agg(
-        F.min_by("value", "_g").alias("_v_lo"), F.max_by("value", "_g").alias("_v_hi")
-    )
-    result = values.select(
-        "feature", "n", (F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac")).alias("quantile")
-    )
-    empty = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
-    return empty.join(result, "feature", "left").select(
-        "feature", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "quantile"
-    )
+from telcolens.session import shared_dir
+
+PARTS = 1_024
+
+
+@dataclass
+class _Search:
+    """Range of one column in which the value at position `at` (from 0) and the next one lie."""
+
+    low: float
+    high: float
+    at: int
+    found: tuple[float, float] | None = None
+
+    def narrow(self, parts: list) -> None:
+        """Go on with the part that holds the position; `parts` have n, low and high, in rising order."""
+        for i, part in enumerate(parts):
+            if self.at < part["n"]:
+                break
+            self.at -= part["n"]
+        if self.at == part["n"] - 1:
+            self.found = part["high"], parts[i + 1]["low"] if i + 1 < len(parts) else part["high"]
+        elif part["low"] == part["high"]:
+            self.found = part["high"], part["high"]
+        else:
+            self.low, self.high = part["low"], part["high"]
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], q: float, stored: bool = False) -> DataFrame:
+    """One row per column name: (feature, n, quantile).
+
+    Nulls, infinite values and NaN are ignored; the quantile is null when nothing
+    is left. Rows are read several times, so they are written down first unless
+    `stored` says that reading them again is cheap.
+    """
+    spark = df.sparkSession
+    numbers = [F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)]
+    rows = df.select(*numbers).select(*[F.when(F.abs(f"v{i}") < math.inf, F.col(f"v{i}")).alias(f"v{i}") for i in range(len(columns))])
+    if not stored:
+        shared_dir(spark)
+        rows = rows.checkpoint(eager=True)
+    bounds = rows.agg(*[f(f"v{i}").alias(f"{f.__name__}{i}") for i in range(len(columns)) for f in (F.count, F.min, F.max)]).first()
+    counts = [bounds[f"count{i}"] for i in range(len(columns))]
+    searches = {i: _Search(bounds[f"min{i}"], bounds[f"max{i}"], math.floor(q * (n - 1))) for i, n in enumerate(counts) if n}
+    for s in searches.values():
+        if s.low == s.high:
+            s.found = s.low, s.high
+    while left := {i: s for i, s in searches.items() if s.found is None}:
+        placed = []
+        for i, s in left.items():
+            value = F.col(f"v{i}")
+            # Halved, so that the width of the widest range is still a number.
+            share = (value / 2 - s.low / 2) / (s.high / 2 - s.low / 2)
+            part = F.least(F.floor(share * PARTS), F.lit(PARTS - 1)).cast("int")
+            placed.append(F.when(value.between(s.low, s.high), F.struct(F.lit(i).alias("column"), part.alias("part"), value.alias("value"))))
+        counted = (
+            rows.select(F.explode(F.array(*placed)).alias("p"))
+            .where("p IS NOT NULL")
+            .groupBy("p.column", "p.part")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("p.value").alias("low"), F.max("p.value").alias("high"))
+        )
+        parts: dict[int, list] = {i: [] for i in left}
+        for r in sorted(counted.collect(), key=lambda r: r["part"]):  # at most PARTS rows for each column
+            parts[r["column"]].append(r)
+        for i, s in left.items():
+            s.narrow(parts[i])
+    result = []
+    for i, (name, n) in enumerate(zip(columns, counts)):
+        value = None
+        if n:
+            lower, upper = searches[i].found
+            value = lower + (upper - lower) * (q * (n - 1) - math.floor(q * (n - 1)))
+        result.append((name, n, value))
+    return spark.createDataFrame(result, "feature string, n long, quantile double")
 
 
 def exact_quantile(df: DataFrame, column: str, q: float) -> DataFrame:

@@ -37,7 +37,9 @@ def test_rule_scores_against_brute_force(spark, sf001):
     pairs = {(r.member_id, r.product_id): r for r in run.pairs().collect()}
     scaled = {r.member_id: r for r in run.scaled.collect()}
     cents = {r.product_id: np.array(r.centroid) for r in run.centroids.collect()}
-    cat = rules.catalogue(ctx, run.centroids)
+    blocks = rules.catalogue(ctx, run.centroids, block_products=30)
+    assert len(blocks) == 4
+    cat = [product for block in blocks for product in block]
     cfg = rules.DEFAULT_RULES
     members = list(scaled.values())[:60]
     checked = 0
@@ -88,6 +90,14 @@ def test_rule_scores_against_brute_force(spark, sf001):
     assert checked > 100
 
 
+def test_blocks_of_products_give_the_same_pairs(spark, sf001):
+    run = rules.RecommendationRun(JobContext.open(spark, sf001))
+    whole = run.pairs().select("member_id", "product_id", F.round("score", 9).alias("score"))
+    run.products = [rules.catalogue_literal(rows) for rows in rules.catalogue(run.ctx, run.centroids, block_products=30)]
+    blocks = run.pairs().select(whole.columns[:2] + [F.round("score", 9).alias("score")])
+    assert whole.count() == blocks.count() and whole.exceptAll(blocks).isEmpty()
+
+
 def test_top3_rules(spark, sf001):
     top = rules.reco_rules_top3_job(spark, sf001).collect()
     by_member = {}

@@ -60,6 +60,8 @@ def member_segments(ctx: JobContext) -> DataFrame:
 
 def member_bill_months(ctx: JobContext) -> DataFrame:
     """Distinct (member, bill month index) pairs of the current invoices."""
+    if ctx.bills is not None:
+        return ctx.bills.select("member_id", month_index(F.col("first_billed_at")).alias("bill_index"))
     inv = current_invoices(ctx).select("member_id", month_index(F.col("created_at")).alias("bill_index"))
     return inv.distinct()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ class JobContext:
     sources: Sources
     store: SnapshotStore
     as_of: str = DEFAULT_AS_OF
+    # Sums of the current invoices by member and month, where they are kept up to date; otherwise jobs read the billing feed.
+    bills: DataFrame | None = None
     _dims: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -47,4 +49,4 @@ class JobContext:
 
     def at(self, as_of: str) -> "JobContext":
         """The same sources and store at another reference time."""
-        return JobContext(self.spark, self.sources, self.store, as_of, self._dims)
+        return replace(self, as_of=as_of)

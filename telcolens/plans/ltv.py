@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from telcolens.functions.dates import whole_days_between
 from telcolens.functions.numeric import safe_ratio
@@ -28,6 +28,12 @@ LTV_MULTIPLIER = 1.2
 LTV_SNAPSHOT = "ltv_snapshot"
 CORPORATE_MEMBER_ID = 10000000000
 
+MONTHLY_BILLS = StructType([
+    StructField("member_id", LongType()), StructField("bill_month", StringType()), StructField("amount_sum", DecimalType(28, 2)),
+    StructField("amount_count", LongType()), StructField("invoice_count", LongType()),
+    StructField("first_billed_at", TimestampNTZType()), StructField("last_billed_at", TimestampNTZType()),
+])
+
 LTV_COLUMNS = ["member_id", "avg_value", "total_revenue", "frequency", "lifespan_days", "ltv"]
 
 
@@ -36,18 +42,36 @@ def current_invoices(ctx: JobContext) -> DataFrame:
     return latest_version(ctx.table("invoices"), "invoice_id", "loaded_at")
 
 
-def member_invoice_stats(ctx: JobContext) -> DataFrame:
-    """Per member present in members: amount sum and count, invoice count, first and last bill.
-
-    Shared by LTV, RFM and the cohort segments, so one plan computes it once.
-    """
-    stats = current_invoices(ctx).groupBy("member_id").agg(
+def monthly_bills(invoices: DataFrame) -> DataFrame:
+    """Per member and bill month (yyyyMM): amount sum and count, invoice count, first and last bill."""
+    return invoices.groupBy("member_id", F.date_format("created_at", "yyyyMM").alias("bill_month")).agg(
         F.sum("billed_amount").alias("amount_sum"),
         F.count("billed_amount").alias("amount_count"),
         F.count(F.lit(1)).alias("invoice_count"),
         F.min("created_at").alias("first_billed_at"),
         F.max("created_at").alias("last_billed_at"),
     )
+
+
+def member_invoice_stats(ctx: JobContext) -> DataFrame:
+    """Per member present in members: amount sum and count, invoice count, first and last bill.
+
+    Shared by LTV, RFM and the cohort segments, so one plan computes it once.
+    """
+    if ctx.bills is not None:
+        stats = ctx.bills.groupBy("member_id").agg(
+            *[F.sum(c).alias(c) for c in ("amount_sum", "amount_count", "invoice_count")],
+            F.min("first_billed_at").alias("first_billed_at"),
+            F.max("last_billed_at").alias("last_billed_at"),
+        )
+    else:
+        stats = current_invoices(ctx).groupBy("member_id").agg(
+            F.sum("billed_amount").alias("amount_sum"),
+            F.count("billed_amount").alias("amount_count"),
+            F.count(F.lit(1)).alias("invoice_count"),
+            F.min("created_at").alias("first_billed_at"),
+            F.max("created_at").alias("last_billed_at"),
+        )
     members = ctx.table("members").select("member_id")
     return stats.join(members, "member_id", "left_semi")
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from telcolens.plans import customer
+from telcolens.plans import customer, incremental
 from telcolens.plans.context import JobContext
 from telcolens.sources.catalog import Sources
 from telcolens.sources.schemas import INVOICES
@@ -75,6 +75,17 @@ def test_invoices_leave_quarantine_when_their_member_appears(spark, sf001, tmp_p
     assert invoices.quarantine_table(ctx).read().isEmpty() and invoices.current_table(ctx).read().count() == 1
 
 
+def test_snapshots_follow_moved_and_late_invoices(spark, sf001, tmp_path, members):
+    """An invoice moves to another member, one is corrected, and one arrives twice."""
+    a, b = members
+    batches = [[(1, a, 50, 1), (2, b, 10, 1), (3, b, None, 1)], [(1, b, 50, 2), (3, b, 7, 3)], [(2, b, 10, 1), (1, a, 9, 1)]]
+    reports = []
+    split, whole = replay(spark, sf001, tmp_path, batches, lambda ctx, df, i: reports.append(incremental.update_snapshots(ctx, df)))
+    for name, key in incremental.UPDATED_TABLES.items():
+        assert incremental.compare(whole.store.read(name), split.store.read(name), key)[2:] == (0, 0, 0)
+    assert [tuple(r.where("table_name = 'ltv_snapshot'").first())[1:] for r in reports[:3]] == [(0, 2, 2, 0, 0), (2, 1, 0, 1, 1), (1, 1, 0, 0, 0)]
+
+
 def test_analysis_of_another_run_is_not_reused(spark, sf001, tmp_path):
     ctx = JobContext(spark, Sources(spark, sf001), SnapshotStore(spark, str(tmp_path)))
     customer.refresh_customer_analysis(ctx.at("2024-10-01 00:00:00"))

@@ -22,55 +22,59 @@ class _ByteLetters(dict):
         return self[code]
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and lower-cases.
-
-    Such a tokenizer never joins characters across white space, so a text's
-    ids are its words' ids in a row. Words are kept in a bounded cache. Words
-    of letters, with or without a closing stop or comma, go straight to the
-    vocabulary's model; all others through the whole tokenizer.
-    """
+class _WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit numbers, worked out when a word is first asked for."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = False
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = _ByteLetters(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, bytes] = {"": b""}
-        self.closings = dict(zip(["", ".", ","], self._whole(["", ".", ","])))
+        self.closings = {end: self._whole(end) for end in (".", ",")}
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        closing = self.closings.get(word[-1:])
+        letters = word[:-1] if closing else word
+        # Only letters are sure not to merge with a stop behind them, "yes)" for one may.
+        if not letters.isalpha() or not (letters.isascii() or self._plain(letters)):
+            ids = self._whole(word)
+        elif closing:
+            ids = self[letters] + closing
+        else:
+            low = word.lower()
+            ids = self._letters(low) if low == word else self[low]
+        self[word] = ids
+        return ids
 
     def _plain(self, word: str) -> bool:
-        return word.isalpha() and (
-            word.isascii() or (unicodedata.is_normalized("NFC", word) and not any(c in word for c in CONTEXT_CASED))
-        )
-
-    def _learn(self, words: set[str]) -> None:
-        known, packed, letters, plain, tokenize = self.known, self.packed, self.letters, self._plain, self.tokenizer.model.tokenize
-        odd = []
-        for word in words:
-            stem = word.rstrip(".,")
-            closing = self.closings.get(word[len(stem) :])
-            # Only letters are sure not to merge with a stop behind them, "yes)" for one may.
-            if closing is None or not plain(stem):
-                odd.append(word)
-                continue
-            if stem not in known:
-                low = stem.lower()
-                known[stem] = b"".join([packed[t.id] for t in tokenize(low if low.isascii() else low.translate(letters))])
-            if closing:
-                known[word] = known[stem] + closing
-        known.update(zip(odd, self._whole(odd)))
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return unicodedata.is_normalized("NFC", word) and not any(c in word for c in CONTEXT_CASED)
+
+    def _letters(self, word: str) -> bytes:
+        found = self.tokenize(word if word.isascii() else word.translate(self.letters))
+        return self.packed[found[0].id] if len(found) == 1 else b"".join([self.packed[t.id] for t in found])
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer that drops white space and lower-cases.
+
+    Such a tokenizer never joins characters across white space, so a text's
+    ids are its words' ids in a row. Words are kept in a bounded cache. Words
+    of letters, with or without a closing stop or comma, go straight to the
+    vocabulary's model; all others through the whole tokenizer.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self.known = _WordIds(definition)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for words in split for w in words} - self.known.keys())
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+            self.known.clear()
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, t.replace("\n", " ").split(" "))) for t in texts]

@@ -6,7 +6,7 @@ import unicodedata
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 #: Letters whose lower case depends on where they stand.
 CONTEXT_CASED = "Σİ"
 

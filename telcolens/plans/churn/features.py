@@ -4,10 +4,17 @@ Each snapshot contributes its latest row per member (one aggregate each);
 the four reduced tables and members are joined on member_id, so Spark
 shuffles each side once into the same partitioning and the join chain runs
 without further exchanges.
+
+Jobs that need the features several times, such as training followed by scoring,
+prepare them first: the five tables are then stored in buckets by member, and
+joining them takes no shuffle at all.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +40,8 @@ LIFECYCLE_COLUMNS = _cols(FEATURE_LIFECYCLE)
 USAGE_COLUMNS = _cols(FEATURE_USAGE)
 MEMBER_COLUMNS = _cols(MEMBERS, skip=("member_id",))
 
+FEATURE_TABLES = ["feature_consultation", "feature_monetary", "feature_lifecycle", "feature_usage", "members"]
+
 BASE_COLUMNS = (
     ["member_id", "feature_base_date"]
     + CONSULTATION_COLUMNS
@@ -57,16 +66,35 @@ BINARY_FEATURES = ["is_vip_prev_month", "is_dormant_flag", "is_new_customer_flag
 ALL_FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES + BINARY_FEATURES
 
 
+def _latest_features(ctx: JobContext, name: str) -> DataFrame:
+    if name in ctx.prepared:
+        return ctx.prepared[name]
+    return ctx.table(name) if name == "members" else latest_per_member(ctx.table(name))
+
+
+def prepare_features(ctx: JobContext, buckets: int | None = None) -> JobContext:
+    """The context with the latest features of each member stored in buckets, for jobs that read them more than once.
+
+    A table gets as many buckets as a shuffle has partitions, unless told otherwise.
+    The tables belong to the session's catalogue; their files lie in the snapshot store.
+    """
+    buckets = buckets or int(ctx.spark.conf.get("spark.sql.shuffle.partitions"))
+    run = uuid.uuid4().hex[:12]
+    prepared = {}
+    for name in FEATURE_TABLES:
+        table = f"{name}_{run}"
+        rows = _latest_features(ctx, name).repartition(buckets, "member_id")
+        rows.write.bucketBy(buckets, "member_id").sortBy("member_id").option("path", f"{ctx.store.root}/prepared/{table}").saveAsTable(table)
+        prepared[name] = ctx.spark.table(table)
+    return replace(ctx, prepared=prepared)
+
+
 def churn_base(ctx: JobContext) -> DataFrame:
-    consult = latest_per_member(ctx.table("feature_consultation"))
-    monetary = latest_per_member(ctx.table("feature_monetary")).drop("feature_base_date")
-    lifecycle = latest_per_member(ctx.table("feature_lifecycle")).drop("feature_base_date")
-    usage = latest_per_member(ctx.table("feature_usage")).drop("feature_base_date")
-    members = ctx.table("members")
+    consult, monetary, lifecycle, usage, members = (_latest_features(ctx, name) for name in FEATURE_TABLES)
     joined = (
-        consult.join(monetary, "member_id")
-        .join(lifecycle, "member_id")
-        .join(usage, "member_id")
+        consult.join(monetary.drop("feature_base_date"), "member_id")
+        .join(lifecycle.drop("feature_base_date"), "member_id")
+        .join(usage.drop("feature_base_date"), "member_id")
         .join(members, "member_id", "left")
     )
     return joined.select(*BASE_COLUMNS)

@@ -23,6 +23,8 @@ class JobContext:
     as_of: str = DEFAULT_AS_OF
     # Sums of the current invoices by member and month, where they are kept up to date; otherwise jobs read the billing feed.
     bills: DataFrame | None = None
+    # Feature tables that a job has stored by member, because it reads them several times.
+    prepared: dict[str, DataFrame] = field(default_factory=dict)
     _dims: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod

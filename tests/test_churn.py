@@ -12,6 +12,7 @@ from telcolens.operators.metrics import binned_auc, exact_auc, threshold_metrics
 from telcolens.operators.quantiles import exact_quantiles
 from telcolens.plans.churn import features, labels, preprocess, split
 from telcolens.plans.churn.score import grade, risk_summary
+from telcolens.plans.context import JobContext
 from tests.sql_compare import assert_same, run_sql
 
 
@@ -124,3 +125,17 @@ def test_split_of_empty_and_single_class(spark):
     one = spark.createDataFrame([(i, 0) for i in range(1, 11)], "member_id long, y int")
     rows = split.stratified_split(one).collect()
     assert sum(r.split == "test" for r in rows) == 2 and len(rows) == 10
+
+
+def test_prepared_features_join_without_a_shuffle(spark, sf001):
+    ctx = features.prepare_features(JobContext.open(spark, sf001))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        base = features.churn_base(ctx)
+        plan = base._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
+        assert_same(base, sf001, features.CHURN_BASE_SQL, key=["member_id"])
+    finally:
+        spark.conf.set(key, before)

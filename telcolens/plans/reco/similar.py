@@ -239,10 +239,10 @@ def similar_members_lsh(ctx: JobContext, size: int = POOL_SIZE) -> DataFrame:
     return unique.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEIGHBOURS).drop("_r")
 
 
-def neighbour_votes(ctx: JobContext, neighbours: DataFrame | None = None) -> DataFrame:
-    """Votes per (member, plan) among its neighbours, excluding the member's own current plan."""
+def neighbour_votes(ctx: JobContext, neighbours: DataFrame | None = None, plans: DataFrame | None = None) -> DataFrame:
+    """Votes per (member, plan) among its neighbours, excluding the member's own plan; by default the current ones count."""
     neighbours = neighbours if neighbours is not None else similar_members(ctx)
-    plans = current_plan(ctx).select("member_id", "product_id")
+    plans = (plans if plans is not None else current_plan(ctx)).select("member_id", "product_id")
     theirs = neighbours.join(plans.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id")
     mine = plans.withColumnRenamed("product_id", "own_product_id")
     votes = theirs.join(mine, "member_id", "left").where(~F.col("product_id").eqNullSafe(F.col("own_product_id")))

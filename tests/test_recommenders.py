@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from telcolens.plans.context import JobContext
-from telcolens.plans.reco import profiles, rules, similar
+from telcolens.plans.subscriptions import BASE_SUBSCRIPTIONS_SQL
+from telcolens.plans.reco import backtest, profiles, rules, similar
 from tests.sql_compare import assert_same, run_sql
 
 
@@ -202,3 +203,32 @@ def test_votes_and_similar_top3(spark, sf001):
         cands.sort()
         want = [(i + 1, p, -s) for i, (s, p) in enumerate(cands[:3])]
         assert sorted(got[m]) == want
+
+
+def test_backtest(spark, sf001):
+    """Plans at the cutoff, votes and later changes worked out once more from the subscription periods."""
+    ctx = JobContext.open(spark, sf001)
+    neighbours = similar.similar_members(ctx).checkpoint(eager=True)
+    rows = {r.member_id: r for r in backtest.judged_members(ctx, neighbours).collect()}
+    periods = run_sql(sf001, BASE_SUBSCRIPTIONS_SQL)
+    cutoff, end = np.datetime64("2024-10-01"), np.datetime64("2024-12-30")
+    held = periods[(periods.started_at <= cutoff) & ~(periods.end_at <= cutoff)].sort_values(["started_at", "subscription_id"])
+    own = held.groupby("member_id")["product_id"].last()
+    taken = {}
+    for p in periods[(periods.started_at > cutoff) & (periods.started_at <= end)].itertuples():
+        if own.get(p.member_id) != p.product_id:
+            taken.setdefault(p.member_id, set()).add(p.product_id)
+    voted = {}
+    for r in neighbours.collect():
+        plan = own.get(r.neighbour_id)
+        if plan is not None and plan != own.get(r.member_id):
+            voted.setdefault(r.member_id, set()).add(plan)
+    assert set(rows) == set(taken) & set(voted) and rows
+    counts = own.value_counts().reset_index().sort_values(["count", "product_id"], ascending=[False, True])["product_id"].tolist()
+    for m, r in rows.items():
+        assert set(r.taken) == taken[m] and set(r.similar_members) <= voted[m] and len(r.similar_members) == min(3, len(voted[m]))
+        assert r.most_popular == [p for p in counts if p != own.get(m)][:3]
+    result = {r.method: r for r in backtest.recommendation_backtest_job(spark, sf001).collect()}
+    for method in ("similar_members", "most_popular"):
+        hits = sum(bool(set(r[method]) & set(r.taken)) for r in rows.values())
+        assert (result[method].members, result[method].hits) == (len(rows), hits) and result[method].hit_rate == hits / len(rows)

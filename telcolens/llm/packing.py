@@ -14,6 +14,8 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -106,6 +108,24 @@ def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[in
                     open_parts.append((i + 1, rest, (*content, (lengths[i], taken)) if taken else content))
 
 
+@dataclass
+class _Branch:
+    """Fillings around the largest piece left, of which some have been tried."""
+
+    largest: int
+    depth: int
+    tried: int = 0
+    options: Iterator | None = None
+
+    def next_filling(self, left: dict[int, int], capacity: int, spare: int) -> tuple[int, list[tuple[int, int]] | None]:
+        """`left` has to be as it was when the branch began."""
+        if self.options is None:
+            others = {**left, self.largest: left[self.largest] - 1}
+            self.options = islice(fillings(others, capacity - self.largest, capacity), self.tried, None)
+        self.tried += 1
+        return next(self.options, (spare + 1, None))
+
+
 def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NODES) -> Filling:
     """As few sequences of `capacity` as the search finds for `counts` pieces of each length.
 
@@ -121,7 +141,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
     best = best_fit(counts, capacity)
     best_size = sum(n for n, _ in best)
     left, path, used, wasted = dict(counts), [], 0, 0
-    branches: list = []
+    branches: list[_Branch] = []
     while nodes > 0 and best_size > fewest:
         nodes -= 1
         spare = (best_size - 1) * capacity - total - wasted
@@ -130,18 +150,20 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NO
             if used < best_size:
                 best, best_size = list(path), used
         elif spare >= 0:
-            others = {**left, largest: left[largest] - 1}
-            branches.append((largest, fillings(others, capacity - largest, spare), len(path)))
+            if branches:
+                branches[-1].options = None  # Thousands of half-used searches would fill the memory; it is begun anew when needed.
+            branches.append(_Branch(largest, len(path)))
         while branches:
-            largest, options, depth = branches[-1]
-            while len(path) > depth:
+            branch = branches[-1]
+            largest = branch.largest
+            while len(path) > branch.depth:
                 n, content = path.pop()
                 used -= n
                 wasted -= n * (capacity - sum(a * b for a, b in content))
                 for a, b in content:
                     left[a] += n * b
             spare = (best_size - 1) * capacity - total - wasted
-            unused, content = next(options, (spare + 1, None))
+            unused, content = branch.next_filling(left, capacity, spare)
             if unused > spare or nodes <= 0:
                 branches.pop()
                 continue

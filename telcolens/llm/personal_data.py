@@ -226,12 +226,15 @@ def _listed(spans: Column) -> Column:
     )
 
 
+def _count_of(spans: Column, kind: str) -> Column:
+    # Spark passes the element's position to a second parameter of the lambda, so it has one only.
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of the rules' finds, their digest and all spans of every document."""
     found = find_personal_data(read_table(spark, source_dir, "documents"), ["doc_id"])
-    counts = [
-        F.size(F.filter("rule_spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)
-    ]
+    counts = [_count_of(F.col("rule_spans"), k).alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(F.col("rule_spans")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )

@@ -292,6 +292,14 @@ def test_rules_for_personal_data(spark, texts):
     assert all({*map(tuple, r.rule_spans)} <= {*map(tuple, r.spans)} for r in rows)
 
 
+def test_counts_of_personal_data_by_kind(spark, tmp_path):
+    """Addresses and numbers are made up for the test."""
+    rows = [(1, "me@x.io you@y.org 10.0.0.1"), (2, "call +1 (017) 555-7713"), (3, "4111-1111-1111-1111, 10.0.0.1 10.0.0.2 10.0.0.3"), (4, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.document_personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert {tuple(r) for r in found} == {(1, 2, 1, 0, 0), (2, 0, 0, 0, 1), (3, 0, 3, 1, 0), (4, 0, 0, 0, 0)}
+
+
 def test_redaction_replaces_spans_only(spark):
     rows = personal_data.redact_documents(documents(spark, [(1, "é mail me@x.io, now"), (2, None), (3, "no data")])).collect()
     assert {r.doc_id: r.text for r in rows} == {1: "é mail [EMAIL], now", 2: None, 3: "no data"}

@@ -138,8 +138,8 @@ def run_invoice_stream(ctx: JobContext, landing_dir: str, handler, name: str, fi
     query.awaitTermination()
 
 
-def invoice_upsert(ctx: JobContext, landing_dir: str) -> DataFrame:
-    run_invoice_stream(ctx, landing_dir, upsert_batch, "invoice_upsert")
+def invoice_upsert(ctx: JobContext, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    run_invoice_stream(ctx, landing_dir, upsert_batch, "invoice_upsert", files_per_batch)
     return current_table(ctx).read()
 
 

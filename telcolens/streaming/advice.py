@@ -30,7 +30,7 @@ def running_counts(contacts: DataFrame) -> DataFrame:
     )
 
 
-def advice_stream_counts(ctx: JobContext, landing_dir: str) -> DataFrame:
+def advice_stream_counts(ctx: JobContext, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     names = ctx.dimension("consult_categories")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +38,7 @@ def advice_stream_counts(ctx: JobContext, landing_dir: str) -> DataFrame:
         ctx.store.publish(ADVICE_COUNTS, named)
 
     query = (
-        running_counts(read_contacts(ctx.spark, landing_dir))
+        running_counts(read_contacts(ctx.spark, landing_dir, files_per_batch))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{ctx.store.root}/streams/advice_counts/checkpoint")

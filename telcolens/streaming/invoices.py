@@ -143,6 +143,6 @@ def invoice_upsert(ctx: JobContext, landing_dir: str, files_per_batch: int = 1)
     return current_table(ctx).read()
 
 
-def invoice_stream_ltv(ctx: JobContext, landing_dir: str) -> DataFrame:
-    run_invoice_stream(ctx, landing_dir, ltv_batch, "invoice_stream_ltv")
+def invoice_stream_ltv(ctx: JobContext, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    run_invoice_stream(ctx, landing_dir, ltv_batch, "invoice_stream_ltv", files_per_batch)
     return ltv_table(ctx).read()

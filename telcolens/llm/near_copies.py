@@ -11,6 +11,10 @@ The blocks in which near copies agree may all be empty, but only if neither has
 filled ones. Such documents also meet by their d + 1 smallest shingles, of which
 near copies share at least one.
 
+With a lower similarity blocks hold few shingles, and unrelated texts with a common
+passage often agree in one. So the documents that can't have a near copy are left out
+before: those in which too few shingles occur in any other document.
+
 Inside a family, each set is folded into a parity sketch: every shingle flips
 one bit. The Hamming distance of two sketches is at most the number of elements
 in which the sets differ, so pairs with a greater distance than the similarity
@@ -33,6 +37,8 @@ from telcolens.llm.key_exchange import PACKED, pack_keys, unpack_keys
 from telcolens.llm.tables import broadcast_if_small, hand_over_few_texts, read_table, releasing, saved, shuffle_partitions
 from telcolens.llm.words import mix, shingle_sets
 
+# From this similarity on a block holds about ten shingles, and unrelated texts seldom agree in one.
+LONG_BLOCKS_PERCENT = 90
 FAMILY_CHUNK = 1000
 SKETCH_CHUNK = 4000
 
@@ -106,6 +112,68 @@ def _signatures(words: int, percent: int, parts: int):
     return sign
 
 
+def _all_shingles(words: int, percent: int, parts: int):
+    """Each batch of documents to one row of packed shingles for each part, and one with the number that a near copy has to share."""
+
+    @releasing
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in frames:
+            for at in range(0, len(batch), 2**16):
+                frame = batch.iloc[at : at + 2**16]
+                ids = frame["doc_id"].to_numpy("int64")
+                sets = list(shingle_sets(_utf8(frame["text"]), words))
+                sizes = np.array([len(s) for s in sets])
+                rows = pack_keys(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes).astype("u2"), ids, parts)
+                needed = np.maximum(1, -(-percent * sizes // 100))
+                rows.append((int(ids[0]) % parts, None, needed.astype("i4").tobytes(), ids.tobytes()))
+                yield pd.DataFrame(rows, columns=["part", "keys", "owners", "ids"])
+
+    return send
+
+
+def _count_shared(parts: int):
+    """For each document, how many of this part's shingles it shares with others; needed numbers are passed on as negative ones."""
+
+    def count(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
+        needs = frame["keys"].isna()
+        key, owner = unpack_keys(frame.loc[~needs, ["keys", "owners", "ids"]].itertuples(index=False, name=None))
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        shared, times = np.unique(owner[(same[1:] | same[:-1])[: len(key)]], return_counts=True)
+        ids = np.concatenate([shared, *(np.frombuffer(i, "i8") for i in frame["ids"][needs])])
+        counts = np.concatenate([times, *(-np.frombuffer(n, "i4") for n in frame["owners"][needs])]).astype("i4")
+        part = (mix(ids.view("u8")) % np.uint64(parts)).astype("i4")
+        order = np.argsort(part, kind="stable")
+        present, first = np.unique(part[order], return_index=True)
+        pieces = np.split(order, first)[1:]
+        return pd.DataFrame({"part": present, "ids": [ids[p].tobytes() for p in pieces], "counts": [counts[p].tobytes() for p in pieces]})
+
+    return count
+
+
+def _sharing_enough(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
+    ids, place = np.unique(np.frombuffer(b"".join(frame["ids"]), "i8"), return_inverse=True)
+    counts = np.frombuffer(b"".join(frame["counts"]), "i4")
+    shared = np.bincount(place, np.maximum(counts, 0), len(ids))
+    # Of rows with the same doc_id, the one that needs least decides.
+    needed = np.full(len(ids), np.inf)
+    np.minimum.at(needed, place[counts < 0], -counts[counts < 0])
+    return pd.DataFrame({"doc_id": ids[shared >= needed]})
+
+
+def possible_copies(texts: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
+    """doc_id of all documents of which at least `percent` % of the shingles occur in other documents too.
+
+    A near copy shares that many with one document alone, so none is missed.
+    """
+    return (
+        texts.mapInPandas(_all_shingles(words, percent, parts), PACKED)
+        .groupBy("part")
+        .applyInPandas(_count_shared(parts), "part int, ids binary, counts binary")
+        .groupBy("part")
+        .applyInPandas(_sharing_enough, "doc_id long")
+    )
+
+
 def _meet(_: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
     """Links each document to the smallest one that shared keys connect it to within this part."""
     copies = frame["keys"].isna()
@@ -228,9 +296,11 @@ def near_copy_components(documents: DataFrame, words: int = 5, percent: int = 80
     hand_over_few_texts(spark)
     parts = 2 * shuffle_partitions(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    compared = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    if percent < LONG_BLOCKS_PERCENT:
+        compared = compared.join(broadcast_if_small(possible_copies(compared, words, percent, parts)), "doc_id", "left_semi")
     met = (
-        texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .mapInPandas(_signatures(words, percent, parts), PACKED)
+        compared.mapInPandas(_signatures(words, percent, parts), PACKED)
         .groupBy("part")
         .applyInPandas(_meet, "a long, b long")
     )

@@ -158,6 +158,23 @@ def test_near_copy_components(spark, texts, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {d: (len(s), root(d)) for d, s in sets.items()}
 
 
+def test_texts_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    """Texts made up for the test: each is a long common passage and words of its own, and one has a near copy."""
+    passage = " ".join(f"common{i}" for i in range(150))
+    texts = {d: f"{passage} " + " ".join(f"own{d}x{i}" for i in range(60)) for d in range(80)}
+    texts[80] = texts[7] + " end"
+    linked, components = [], near_copies.connected_components
+
+    def watched(links):
+        linked.append({(max(r), min(r)) for r in links.collect()})
+        return components(links)
+
+    monkeypatch.setattr(near_copies, "connected_components", watched)
+    rows = near_copies.near_copy_components(documents(spark, list(texts.items()))).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {d: 7 if d == 80 else d for d in texts}
+    assert linked[0] == {(80, 7)}
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sets_as_different_as_allowed_share_a_key(percent):
     draw = np.random.default_rng(3)

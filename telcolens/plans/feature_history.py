@@ -2,8 +2,8 @@
 
 Each snapshot uses only what was known by then, so models can learn from past
 months without looking into the future. Every record is written out for the
-base dates at which it counts and summed up per member before the shuffle, which
-keeps accounts with very many records small.
+base dates at which it counts and summed up per member. What counts at the same base
+dates is summed up before the shuffle, which keeps accounts with very many records small.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ CONSULTATION_HISTORY = "consultation_feature_history"
 BASE_DATES = [f"2024-{month:02d}-01" for month in range(1, 13)]
 COMPLAINT_CATEGORY = "Complaint"
 NIGHT_FROM, NIGHT_TO = 22, 6
+# Months before a base date from which bills are told apart.
+BILL_MONTHS = (1, 2, 6)
+# Invoices are spread over so many slices, and summed up within each.
+INVOICE_SLICES = 1000
 
 
 def _dates(base_dates: list[str]) -> Column:
@@ -35,20 +39,36 @@ def members_at(ctx: JobContext, base_dates: list[str]) -> DataFrame:
     return joined.select("*", F.explode(_dates(base_dates)).alias("feature_base_date")).where(F.col("joined_at") < _start())
 
 
-def known_invoices(ctx: JobContext, base_dates: list[str]) -> DataFrame:
-    """The invoices known at each base date, each as the last delivery that had arrived.
+def invoice_sums(ctx: JobContext, base_dates: list[str]) -> DataFrame:
+    """Sums of the invoices of each member that are alike at all base dates, partitioned by member_id.
 
     A delivery counts from when it was both billed and loaded until a later delivery of the same invoice does.
+    Two are alike if no base date, and no start of a span of months before one, lies between their times.
     """
-    later = Window.partitionBy("invoice_id").orderBy("loaded_at").rowsBetween(1, Window.unboundedFollowing)
-    deliveries = (
-        ctx.table("invoices").distinct()
+    # A few dates, from one row.
+    starts = [F.add_months(F.lit(d).cast("date"), -m) for d in base_dates for m in (0, *BILL_MONTHS)]
+    limits = sorted(set(ctx.spark.range(1).select(F.array(*starts)).first()[0]))
+
+    def span(time: str) -> Column:
+        """How many limits have passed; null without a time."""
+        return sum(((F.col(time) >= F.lit(d).cast("timestamp_ntz")).cast("int") for d in limits), F.lit(0))
+
+    later = Window.partitionBy("slice", "invoice_id").orderBy("loaded_at").rowsBetween(1, Window.unboundedFollowing)
+    return (
+        ctx.table("invoices").withColumn("slice", F.pmod(F.xxhash64("invoice_id"), F.lit(INVOICE_SLICES)))
+        .repartition("slice").distinct()
         .withColumn("known", F.greatest("created_at", "loaded_at"))
         .withColumn("replaced", F.min("known").over(later))
         .where(F.col("billed_amount").isNotNull())
+        .groupBy("slice", "member_id", span("created_at").alias("_billed"), span("known").alias("_known"), span("replaced").alias("_replaced"))
+        .agg(
+            F.min("known").alias("known"), F.min("replaced").alias("replaced"),
+            F.sum("billed_amount").alias("total"), F.count(F.lit(1)).alias("bills"), F.min("created_at").alias("first"),
+            F.max(F.struct(F.col("created_at").alias("at"), F.col("invoice_id"), F.col("billed_amount").alias("amount"))).alias("last"),
+        )
+        .drop("slice", "_billed", "_known", "_replaced")
+        .repartition("member_id")
     )
-    counts = (F.col("known") < _start()) & (F.col("replaced").isNull() | (F.col("replaced") >= _start()))
-    return deliveries.select("*", F.explode(_dates(base_dates)).alias("feature_base_date")).where(counts)
 
 
 def monetary_features(ctx: JobContext, base_dates: list[str] = BASE_DATES) -> DataFrame:
@@ -56,19 +76,18 @@ def monetary_features(ctx: JobContext, base_dates: list[str] = BASE_DATES) -> Da
 
     avg_monthly_bill is the total over the calendar months since the first bill.
     """
-    amount, billed, base = F.col("billed_amount"), F.col("created_at"), F.col("feature_base_date")
-
-    def since(months: int) -> Column:
-        return billed >= F.add_months(base, -months).cast("timestamp_ntz")
-
-    sums = known_invoices(ctx, base_dates).groupBy("member_id", "feature_base_date").agg(
-        F.sum(amount).alias("total"),
-        F.sum(F.when(since(1), amount)).alias("last_month"),
-        F.sum(F.when(since(2) & ~since(1), amount)).alias("month_before"),
-        F.count_if(since(6)).alias("recent"),
-        F.count(F.lit(1)).alias("bills"),
-        F.min(billed).alias("first"),
-        F.max(F.struct(billed.alias("at"), F.col("invoice_id"), amount.alias("amount"))).alias("last"),
+    base = F.col("feature_base_date")
+    last_month, two_months, half_year = (F.col("first") >= F.add_months(base, -m).cast("timestamp_ntz") for m in BILL_MONTHS)
+    counts = (F.col("known") < _start()) & (F.col("replaced").isNull() | (F.col("replaced") >= _start()))
+    known = invoice_sums(ctx, base_dates).select("*", F.explode(_dates(base_dates)).alias("feature_base_date")).where(counts)
+    sums = known.groupBy("member_id", "feature_base_date").agg(
+        F.sum("total").alias("total"),
+        F.sum(F.when(last_month, F.col("total"))).alias("last_month"),
+        F.sum(F.when(two_months & ~last_month, F.col("total"))).alias("month_before"),
+        F.sum(F.when(half_year, F.col("bills"))).alias("recent"),
+        F.sum("bills").alias("bills"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     days = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last.at")) / 86_400_000_000
     money = "decimal(18,2)"
